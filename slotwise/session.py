@@ -29,10 +29,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs write their snapshots, reports and stream checkpoints under it, so the folder must be
     visible to every executor (HDFS, object store or a shared mount).
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        found = spark.sparkContext.getCheckpointDir()
-        root = found if found else None
+        root = spark.sparkContext.getCheckpointDir() or None
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
