@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.plans.context import Tables, save
-from slotwise.sources import ingest
+from slotwise.sources import exports, ingest
 
 
 def ingest_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,3 +45,25 @@ def ingest_credit_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = ingest.ingest_credit_events(t.raw("credit_events"), t.company_ids())
     save(result.rejects, "ingest_credit_events", "rejects")
     return save(result.rows, "ingest_credit_events")
+
+
+def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every NOT NULL, unique and foreign-key violation across the seven exported tables."""
+    t = Tables(spark, tables_dir)
+    names = ["companies", "services", "availability", "bookings", "booking_items", "reminder_settings", "message_balances"]
+    return exports.check_constraints({n: t.raw(n) for n in names})
+
+
+def evolve_companies(old_export: DataFrame) -> DataFrame:
+    """An older companies export brought to the current schema with declared defaults."""
+    return exports.evolve_schema(old_export, "companies")
+
+
+def export_bookings_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write readable bookings back in text form, partitioned by month, to a new folder.
+
+    Reading the written folder with the bookings ingest gives back the same typed rows.
+    """
+    valid = ingest.ingest_bookings(Tables(spark, tables_dir).raw("bookings")).rows
+    written = save(exports.bookings_text(valid), "export_bookings_text", partition_by=["month"])
+    return written.drop("created_at").withColumn("total_price", F.col("total_price").cast("decimal(12,2)"))
