@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotwise.operators import reports
-from slotwise.plans.context import Tables, save
+from slotwise.operators import reports, risk
+from slotwise.plans.context import Tables, as_date, save
 from slotwise.sources import ingest
 
 
@@ -91,3 +91,10 @@ def dangling_booking_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items pointing to a missing booking or a removed service."""
     t = Tables(spark, tables_dir)
     return reports.dangling_booking_items(t.raw("booking_items"), t.raw("bookings"), t.raw("services"))
+
+
+def no_show_risk_model(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
+    """Train a no-show model on bookings before the cutoff and write the scored later bookings."""
+    bookings = Tables(spark, tables_dir).bookings_typed()
+    scores = risk.no_show_risk_model(bookings) if cutoff is None else risk.no_show_risk_model(bookings, as_date(cutoff))
+    return save(scores, "no_show_risk_model", "scores")
