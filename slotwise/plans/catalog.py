@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.operators import catalog
+from slotwise.plans import duckdb_sql as sql
 from slotwise.plans.context import Tables, save
 
 
@@ -44,3 +45,39 @@ def purge_inactive_services(spark: SparkSession, tables_dir: str) -> DataFrame:
     remaining = catalog.purge_inactive_services(Tables(spark, tables_dir).services())
     snapshot = save(remaining, "purge_inactive_services", "services")
     return snapshot.select("id", "company_id", "name", "category")
+
+
+_SERVICES = f"""
+  SELECT company_id, id, name, {sql.cents('price')} AS price, duration, category, description, is_active = 1 AS is_active
+  FROM services
+"""
+
+# Every service by category (NULL as '') then name, then id.
+LIST_SERVICES_SQL = f"""
+SELECT *, CAST(row_number() OVER (PARTITION BY company_id ORDER BY coalesce(category, ''), name, id) AS INTEGER) AS position
+FROM ({_SERVICES}) s
+"""
+
+# Published services in catalogue order.
+PUBLIC_SERVICES_SQL = f"""
+SELECT company_id, id, name, price, duration, category, description,
+       CAST(row_number() OVER (PARTITION BY company_id ORDER BY coalesce(category, ''), name, id) AS INTEGER) AS position
+FROM ({_SERVICES}) s WHERE is_active
+"""
+
+# Price list with euro text.
+SERVICE_PRICE_LIST_SQL = f"""
+SELECT company_id, id, name, '€' || replace(CAST(coalesce(price, 0) AS VARCHAR), '.', ',') AS price_text,
+       duration, category, is_active AS active
+FROM ({_SERVICES}) s
+"""
+
+# Readable windows, Monday first, other day texts last.
+LIST_AVAILABILITY_SQL = f"""
+WITH a AS (SELECT company_id, id, day, {sql.hhmm('start_time')} AS s, {sql.hhmm('end_time')} AS e,
+                  CAST(coalesce(nullif(list_position({sql.DAY_NAMES}, day), 0), 8) AS INTEGER) AS day_rank
+           FROM availability)
+SELECT company_id, id, day, day_rank, {sql.fmt_hhmm('s')} AS start_time, {sql.fmt_hhmm('e')} AS end_time,
+       CAST(row_number() OVER (PARTITION BY company_id ORDER BY day_rank, s, id) AS INTEGER) AS position
+FROM a WHERE s IS NOT NULL AND e IS NOT NULL
+"""

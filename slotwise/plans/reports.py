@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.operators import reports, risk
+from slotwise.plans import duckdb_sql as sql
 from slotwise.plans.context import Tables, as_date, save
 from slotwise.sources import ingest
 
@@ -98,3 +99,112 @@ def no_show_risk_model(spark: SparkSession, tables_dir: str, cutoff=None) -> Dat
     bookings = Tables(spark, tables_dir).bookings_typed()
     scores = risk.no_show_risk_model(bookings) if cutoff is None else risk.no_show_risk_model(bookings, as_date(cutoff))
     return save(scores, "no_show_risk_model", "scores")
+
+
+_TYPED = f"""
+  SELECT id, company_id, customer, {sql.iso_date('date')} AS date, {sql.hhmm('start_time')} AS start_min,
+         {sql.hhmm('end_time')} AS end_min, {sql.cents('total_price')} AS total_price, status,
+         nullif({sql.trim_spaces('customer')}, '') AS customer_key
+  FROM bookings
+"""
+_CUSTOMERS = f"""
+  SELECT company_id, customer_key, count(*) AS total_bookings,
+         CAST(sum(total_price) AS DECIMAL(18,2)) AS total_revenue, max(date) AS last_date
+  FROM ({_TYPED}) b WHERE customer_key IS NOT NULL GROUP BY company_id, customer_key
+"""
+
+# Bookings and revenue per company and valid date, newest first.
+DAILY_OVERVIEW_SQL = f"""
+SELECT company_id, date, count(*) AS total_bookings, CAST(sum(total_price) AS DECIMAL(18,2)) AS revenue,
+       CAST(row_number() OVER (PARTITION BY company_id ORDER BY date DESC) AS INTEGER) AS position
+FROM ({_TYPED}) b WHERE date IS NOT NULL GROUP BY company_id, date
+"""
+
+# Bookings per company and exact status.
+STATUS_OVERVIEW_SQL = "SELECT company_id, status, count(*) AS count FROM bookings GROUP BY company_id, status"
+
+# Per company and customer key: bookings, revenue, last date and rank.
+CUSTOMER_STATS_SQL = f"""
+SELECT *, CAST(row_number() OVER (PARTITION BY company_id
+          ORDER BY total_bookings DESC, last_date DESC NULLS LAST, customer_key) AS INTEGER) AS position
+FROM ({_CUSTOMERS}) c
+"""
+
+# Readable bookings with zero-padded times, latest first.
+LIST_BOOKINGS_SQL = f"""
+SELECT company_id, id, customer, date, {sql.fmt_hhmm('start_min')} AS start_time, {sql.fmt_hhmm('end_min')} AS end_time,
+       total_price, status,
+       CAST(row_number() OVER (PARTITION BY company_id ORDER BY date DESC, start_min DESC, id) AS INTEGER) AS position
+FROM ({_TYPED}) b WHERE date IS NOT NULL AND start_min IS NOT NULL AND end_min IS NOT NULL
+"""
+
+# Per company and month, per company and overall: bookings, revenue, lost appointments.
+MONTHLY_REVENUE_SQL = f"""
+SELECT company_id, strftime(date, '%Y-%m') AS month, count(*) AS bookings,
+       CAST(sum(total_price) AS DECIMAL(20,2)) AS revenue,
+       count(*) FILTER (WHERE status IN ('cancelled', 'no_show')) AS cancelled_or_no_show
+FROM ({_TYPED}) b WHERE date IS NOT NULL
+GROUP BY ROLLUP (company_id, strftime(date, '%Y-%m'))
+"""
+
+# The ten highest-revenue customers per company.
+TOP_CUSTOMERS_SQL = f"""
+SELECT company_id, rank, customer_key, total_revenue, total_bookings FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY company_id ORDER BY total_revenue DESC, customer_key) AS INTEGER) AS rank
+  FROM ({_CUSTOMERS}) c) r WHERE rank <= 10
+"""
+
+# Completed visits and no-shows per customer.
+NO_SHOW_RATES_SQL = f"""
+SELECT company_id, customer_key, count(*) FILTER (WHERE status = 'completed') AS completed,
+       count(*) FILTER (WHERE status = 'no_show') AS no_shows,
+       count(*) FILTER (WHERE status = 'no_show') / count(*) AS no_show_rate
+FROM ({_TYPED}) b WHERE status IN ('completed', 'no_show') AND customer_key IS NOT NULL
+GROUP BY company_id, customer_key
+"""
+
+# Per company summary of the admin reports.
+ADMIN_BOOKING_REPORTS_SQL = f"""
+SELECT b.company_id, count(*) AS total_bookings, CAST(sum(total_price) AS DECIMAL(18,2)) AS revenue,
+       coalesce(max(c.n), 0) AS customers, count(*) FILTER (WHERE status = 'scheduled') AS scheduled,
+       max(date) AS last_date
+FROM ({_TYPED}) b LEFT JOIN (SELECT company_id, count(*) AS n FROM ({_CUSTOMERS}) x GROUP BY company_id) c
+  ON b.company_id = c.company_id
+GROUP BY b.company_id
+"""
+
+# Items, bookings, revenue and minutes per company and booked service.
+SERVICE_POPULARITY_SQL = f"""
+SELECT b.company_id, i.service_id, max(s.name) AS current_name, count(*) AS items,
+       count(DISTINCT i.booking_id) AS bookings,
+       CAST(sum(coalesce({sql.cents('i.price')}, 0)) AS DECIMAL(18,2)) AS item_revenue,
+       CAST(sum(coalesce(i.duration, 0)) AS BIGINT) AS item_minutes
+FROM booking_items i JOIN bookings b ON i.booking_id = b.id LEFT JOIN services s ON s.id = i.service_id
+WHERE i.service_id IS NOT NULL
+GROUP BY b.company_id, i.service_id
+"""
+
+# Bookings whose stored total or length disagrees with their items.
+BOOKING_TOTAL_MISMATCH_SQL = f"""
+WITH it AS (SELECT booking_id, CAST(sum(coalesce({sql.cents('price')}, 0)) AS DECIMAL(18,2)) AS items_total,
+                   CAST(sum(coalesce(duration, 0)) AS BIGINT) AS items_minutes
+            FROM booking_items GROUP BY booking_id),
+     b AS (SELECT id AS booking_id, company_id, CAST(total_price AS DECIMAL(18,2)) AS stored_total,
+                  CAST(((end_min - start_min) % 1440 + 1440) % 1440 AS INTEGER) AS stored_minutes
+           FROM ({_TYPED}) x WHERE start_min IS NOT NULL AND end_min IS NOT NULL)
+SELECT * FROM (
+  SELECT b.booking_id, b.company_id, b.stored_total, it.items_total, b.stored_minutes, it.items_minutes,
+         it.items_total <> b.stored_total AS price_mismatch,
+         ((it.items_minutes % 1440) + 1440) % 1440 <> b.stored_minutes AS minutes_mismatch
+  FROM b JOIN it USING (booking_id)) m
+WHERE price_mismatch OR minutes_mismatch
+"""
+
+# Items pointing to a missing booking or a removed service.
+DANGLING_BOOKING_ITEMS_SQL = """
+SELECT id AS item_id, booking_id, service_id, name, 'missing_booking' AS reason FROM booking_items
+WHERE booking_id NOT IN (SELECT id FROM bookings)
+UNION ALL
+SELECT id, booking_id, service_id, name, 'missing_service' FROM booking_items
+WHERE service_id IS NOT NULL AND service_id NOT IN (SELECT id FROM services)
+"""
