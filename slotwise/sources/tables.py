@@ -74,22 +74,18 @@ def table_path(tables_dir: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_raw(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw export with its fixed schema (Parquet, CSV with header, or JSON lines)."""
+    """Read one raw export ``<tables_dir>/<name>.<fmt>`` with its fixed schema."""
+    return read_export(spark, table_path(tables_dir, name, fmt), name, fmt)
+
+
+def read_export(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read an export of table ``name`` at any path (Parquet, CSV with header, or JSON lines)."""
     reader = spark.read.schema(raw_schema(name))
-    path = table_path(tables_dir, name, fmt)
     if fmt == "csv":
         return reader.option("header", "true").option("mode", "PERMISSIVE").csv(path)
     return reader.format(fmt).load(path)
 
 
-def stream_raw(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read one raw export as a stream of new Parquet files, with its fixed schema."""
-    reader = spark.readStream.schema(raw_schema(name))
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(tables_dir, name))
-
-
 def as_instant(ts: Column) -> Column:
     """A zone-less logged timestamp as a UTC instant (the session zone is UTC)."""
     return ts.cast("timestamp")
