@@ -101,7 +101,10 @@ def no_show_risk_model(bookings: DataFrame, cutoff: dt.date = dt.date(2025, 1, 1
     A logistic regression over the point-in-time features, weekday and start hour. Returns
     (booking_id, company_id, risk) with risk the predicted no-show probability.
     """
-    feats = booking_features(bookings)
+    # Materialise the features once in the checkpoint folder: training and scoring read them.
+    feats = booking_features(bookings).select(
+        "booking_id", "company_id", "date", "label", "weekday", "hour", *NUMERIC_FEATURES
+    ).checkpoint(eager=True)
     cut = F.lit(cutoff).cast("date")
     train = feats.filter((F.col("date") < cut) & F.col("label").isNotNull())
     scored = feats.filter(F.col("date") >= cut)
