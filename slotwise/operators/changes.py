@@ -320,6 +320,51 @@ def patch_services(services: DataFrame, patches: DataFrame) -> DataFrame:
     )
 
 
+def delete_services(services: DataFrame, ids: DataFrame) -> DataFrame:
+    """Services left after deleting ``ids`` (one column ``id``); booking items are not touched."""
+    return services.join(ids.select("id").distinct(), "id", "left_anti")
+
+
+# Company settings written together by one setter, and the columns each group replaces.
+SETTING_GROUPS = {
+    "logo": ["logo_path"],
+    "instructions": ["ai_instructions"],
+    "enabled": ["ai_assistant_enabled"],
+    "number": ["ai_phone_number"],
+    "line": ["ai_line_type", "ai_premium_rate_cents"],
+    "safeguards": [
+        "ai_guard_max_minutes", "ai_guard_idle_seconds", "ai_guard_hangup_after_booking", "ai_tariff_announce",
+    ],
+    "paid": ["paid"],
+}
+LINE_TYPES = ["standard", "premium"]
+
+
+def update_company_settings(companies: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply setting changes (seq, company_id, setting, the group's columns); last write wins.
+
+    Each group is replaced as a whole by its latest change, NULL values included (a NULL
+    number clears the number); untouched groups keep their stored values. A line type other
+    than 'standard' or 'premium' is stored as 'standard'.
+    """
+    latest = changes.groupBy("company_id").agg(
+        *[
+            F.max_by(F.struct(*cols), F.when(F.col("setting") == group, F.col("seq"))).alias(f"_g_{group}")
+            for group, cols in SETTING_GROUPS.items()
+        ],
+        *[F.max(F.when(F.col("setting") == group, F.lit(True))).alias(f"_has_{group}") for group in SETTING_GROUPS],
+    )
+    joined = companies.join(latest.withColumnRenamed("company_id", "id"), "id", "left")
+    replaced = {}
+    for group, cols in SETTING_GROUPS.items():
+        for c in cols:
+            value = F.col(f"_g_{group}.{c}")
+            if c == "ai_line_type":
+                value = F.when(value.isin(LINE_TYPES), value).otherwise(F.lit("standard"))
+            replaced[c] = F.when(F.coalesce(F.col(f"_has_{group}"), F.lit(False)), value.cast(companies.schema[c].dataType)).otherwise(F.col(c))
+    return joined.select(*[replaced.get(c, F.col(c)).alias(c) for c in companies.columns])
+
+
 def update_profiles(companies: DataFrame, changes: DataFrame) -> Merged:
     """Replace name and email per change (seq, id, name, email); slugs stay.
 

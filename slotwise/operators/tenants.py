@@ -149,11 +149,33 @@ def email_lookup_key(request_email: F.Column) -> F.Column:
     return text.ascii_lower(text.strip_ws(request_email))
 
 
+def lookup_by_email(requests: DataFrame, companies: DataFrame) -> DataFrame:
+    """The company a login lookup returns for each request (request_id, value), or NULL.
+
+    The request is stripped and ASCII lower-cased and matched against the email directory, so
+    the lowest id among companies whose email differs only in A-Z case wins.
+    """
+    directory = email_directory(companies).select("email_key", "company_id")
+    keyed = requests.withColumn("email_key", email_lookup_key(F.col("value")))
+    return keyed.join(directory, "email_key", "left").select("request_id", "value", "company_id")
+
+
+def lookup_by_phone(requests: DataFrame, companies: DataFrame) -> DataFrame:
+    """The company that answers each dialled number (request_id, value), or NULL.
+
+    Spaces are ignored on both sides; a NULL or empty request matches nothing.
+    """
+    directory = phone_directory(companies).select("number_key", "company_id")
+    keyed = requests.withColumn("number_key", text.remove_spaces(F.col("value")))
+    return keyed.join(directory, "number_key", "left").select("request_id", "value", "company_id")
+
+
 def phone_directory(companies: DataFrame) -> DataFrame:
     """For each dialled number with spaces removed: the company that answers (lowest id)."""
     key = text.remove_spaces(F.col("ai_phone_number"))
+    name = F.col("name") if "name" in companies.columns else F.lit(None).cast("string")
     return (
-        companies.select(key.alias("number_key"), "id", "name")
+        companies.select(key.alias("number_key"), "id", name.alias("name"))
         .filter(F.col("number_key").isNotNull() & (F.col("number_key") != ""))
         .groupBy("number_key")
         .agg(

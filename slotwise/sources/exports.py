@@ -25,7 +25,22 @@ COMPANY_ADDED_DEFAULTS = {
     "ai_instructions": None,
 }
 
-ADDED_DEFAULTS = {"companies": COMPANY_ADDED_DEFAULTS}
+# Columns added to the other tables by later releases, with their declared defaults.
+BOOKING_ADDED_DEFAULTS = {"status": "scheduled"}
+REMINDER_ADDED_DEFAULTS = {
+    "rem1_days_before": 1, "rem1_time": "09:00", "rem1_sms": 0, "rem1_whatsapp": 0, "rem1_email": 0,
+    "rem1_message_sms": None, "rem1_message_whatsapp": None, "rem1_message_email": None,
+    "rem2_minutes_before": 60, "rem2_sms": 0, "rem2_whatsapp": 0, "rem2_email": 0,
+    "rem2_message_sms": None, "rem2_message_whatsapp": None, "rem2_message_email": None,
+}
+BALANCE_ADDED_DEFAULTS = {"whatsapp_credits": 0, "sms_credits": 0, "email_limit": 1000, "email_used": 0}
+
+ADDED_DEFAULTS = {
+    "companies": COMPANY_ADDED_DEFAULTS,
+    "bookings": BOOKING_ADDED_DEFAULTS,
+    "reminder_settings": REMINDER_ADDED_DEFAULTS,
+    "message_balances": BALANCE_ADDED_DEFAULTS,
+}
 
 
 def evolve_schema(df: DataFrame, table: str, drop: tuple[str, ...] = ("password",)) -> DataFrame:

@@ -86,6 +86,21 @@ def read_export(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     return reader.format(fmt).load(path)
 
 
+def write_export(
+    df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None
+) -> None:
+    """Write a table or report to a new folder (Parquet, CSV with header, or JSON lines).
+
+    The write fails if the folder exists, so an input being read is never overwritten.
+    """
+    writer = df.write.mode("errorifexists").format(fmt)
+    if fmt == "csv":
+        writer = writer.option("header", "true")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
+
+
 def as_instant(ts: Column) -> Column:
     """A zone-less logged timestamp as a UTC instant (the session zone is UTC)."""
     return ts.cast("timestamp")

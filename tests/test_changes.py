@@ -142,3 +142,35 @@ def test_cascade_removes_dormant_companies(spark):
     got = {r.table_name: (r.rows_before, r.rows_removed) for r in change_jobs.cascade_delete_companies(spark, folder).collect()}
     assert got["companies"] == (3, 1) and got["services"] == (1, 1) and got["message_balances"] == (1, 0)
     assert got["bookings"] == (1, 0) and got["booking_items"] == (1, 0)
+
+
+def test_company_settings_last_write_per_group(spark):
+    companies = spark.createDataFrame(
+        [(1, "+32 1", "standard", 10, None, "logo.png", 0), (2, "+32 2", "premium", 30, 5, None, 1)],
+        "id BIGINT, ai_phone_number STRING, ai_line_type STRING, ai_premium_rate_cents INT, ai_guard_max_minutes INT, "
+        "logo_path STRING, paid BIGINT",
+    )
+    schema = ("seq BIGINT, company_id BIGINT, setting STRING, ai_phone_number STRING, ai_line_type STRING, "
+              "ai_premium_rate_cents INT, ai_guard_max_minutes INT, ai_guard_idle_seconds INT, "
+              "ai_guard_hangup_after_booking BIGINT, ai_tariff_announce BIGINT, logo_path STRING, ai_instructions STRING, "
+              "ai_assistant_enabled BIGINT, paid BIGINT")
+    rows = [
+        (1, 1, "number", None, None, None, None, None, None, None, None, None, None, None),
+        (2, 1, "line", None, "Premium", 25, None, None, None, None, None, None, None, None),
+        (3, 2, "paid", None, None, None, None, None, None, None, None, None, None, 0),
+        (4, 2, "line", None, "premium", 40, None, None, None, None, None, None, None, None),
+        (5, 2, "line", None, "premium", None, None, None, None, None, None, None, None, None),
+    ]
+    changes_df = spark.createDataFrame(rows, schema)
+    full = companies.withColumn("ai_instructions", F.lit(None).cast("string")).withColumn(
+        "ai_assistant_enabled", F.lit(0).cast("long")).withColumn("ai_guard_idle_seconds", F.lit(None).cast("int")).withColumn(
+        "ai_guard_hangup_after_booking", F.lit(None).cast("long")).withColumn("ai_tariff_announce", F.lit(None).cast("long"))
+    got = {r.id: r for r in changes.update_company_settings(full, changes_df).collect()}
+    assert got[1].ai_phone_number is None and got[1].ai_line_type == "standard" and got[1].ai_premium_rate_cents == 25
+    assert got[1].logo_path == "logo.png"
+    assert got[2].paid == 0 and got[2].ai_premium_rate_cents is None and got[2].ai_guard_max_minutes == 5
+
+
+def test_delete_services_keeps_items(spark):
+    services = spark.createDataFrame([(1,), (2,), (3,)], "id BIGINT")
+    assert sorted(r.id for r in changes.delete_services(services, spark.createDataFrame([(2,), (2,)], "id BIGINT")).collect()) == [1, 3]

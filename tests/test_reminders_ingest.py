@@ -78,3 +78,13 @@ def test_constraint_violations(spark):
                    ("companies", "unique", "slug", 1), ("companies", "unique", "slug", 2),
                    ("services", "not_null", "name", 1), ("services", "foreign_key", "company_id", 1),
                    ("booking_items", "foreign_key", "booking_id", 1)}
+
+
+def test_old_exports_get_declared_defaults(spark):
+    from slotwise.sources import exports
+
+    old = spark.createDataFrame([(1, 2, 5, 7)], "company_id BIGINT, whatsapp_credits BIGINT, extra BIGINT, sms_credits BIGINT")
+    (row,) = exports.evolve_schema(old, "message_balances").collect()
+    assert (row.company_id, row.whatsapp_credits, row.sms_credits, row.email_limit, row.email_used) == (1, 2, 7, 1000, 0)
+    bookings = spark.createDataFrame([(1, 1, "2024-01-01")], "id BIGINT, company_id BIGINT, date STRING")
+    assert exports.evolve_schema(bookings, "bookings").first().status == "scheduled"

@@ -55,3 +55,15 @@ def test_bundle_offers_follow_effective_number(spark):
     assert sorted((r.company_id, r.country, r.minutes) for r in offers) == [
         (1, "BE", 100), (1, "BE", 250), (1, "BE", 500), (3, "NL", 100), (3, "NL", 250), (3, "NL", 500)]
     assert {round(r.price_per_minute, 2) for r in offers if r.minutes == 250} == {0.08}
+
+
+def test_request_lookups(spark):
+    companies = spark.createDataFrame(
+        [(1, "A@example.com", "+32 2 1"), (2, "a@example.com", "+3221")], "id BIGINT, email STRING, ai_phone_number STRING"
+    )
+    requests = spark.createDataFrame([(1, " a@EXAMPLE.com "), (2, "b@example.com")], "request_id BIGINT, value STRING")
+    by_mail = {r.request_id: r.company_id for r in tenant_ops.lookup_by_email(requests, companies).collect()}
+    assert by_mail == {1: 1, 2: None}
+    calls = spark.createDataFrame([(1, "+32 2 1"), (2, "+32-2-1"), (3, ""), (4, None)], "request_id BIGINT, value STRING")
+    by_phone = {r.request_id: r.company_id for r in tenant_ops.lookup_by_phone(calls, companies).collect()}
+    assert by_phone == {1: 1, 2: None, 3: None, 4: None}
