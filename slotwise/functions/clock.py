@@ -16,16 +16,18 @@ DUTCH_WEEKDAYS = ["Maandag", "Dinsdag", "Woensdag", "Donderdag", "Vrijdag", "Zat
 MINUTES_PER_DAY = 1440
 
 
+# H:MM or HH:MM with hour 0-23 and minute 00-59, nothing else (no spaces, no seconds).
+HHMM_PATTERN = "^([01]?[0-9]|2[0-3]):[0-5][0-9]$"
+
+
 def parse_hhmm(text: Column) -> Column:
     """Minutes after midnight for ``H:MM`` or ``HH:MM`` with hour 0-23 and minute 00-59, else NULL.
 
-    No trimming: ' 9:00' is unreadable.
+    No trimming: ' 9:00' is unreadable. The pattern checks the ranges, so the parts are plain
+    integer casts.
     """
-    ok = text.rlike("^[0-9]{1,2}:[0-9]{2}$")
-    hour = F.split_part(text, F.lit(":"), F.lit(1)).try_cast("int")
-    minute = F.split_part(text, F.lit(":"), F.lit(2)).try_cast("int")
-    valid = ok & (hour <= 23) & (minute <= 59)
-    return F.when(valid, hour * 60 + minute).cast("int")
+    minutes = F.substring_index(text, ":", 1).cast("int") * 60 + F.substring_index(text, ":", -1).cast("int")
+    return F.when(text.rlike(HHMM_PATTERN), minutes).cast("int")
 
 
 def parse_hhmm_lenient(text: Column, default_minutes: int = 540) -> Column:
@@ -52,10 +54,9 @@ def format_hhmm(minutes: Column) -> Column:
 
 
 def parse_iso_date(text: Column) -> Column:
-    """The date for real calendar dates written exactly ``YYYY-MM-DD``, else NULL."""
-    shaped = text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    parsed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date")
-    return F.when(shaped, parsed)
+    """The date for real calendar dates written exactly ``YYYY-MM-DD`` (years 0001-9999), else NULL."""
+    shaped = text.rlike("^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    return F.when(shaped, text.try_cast("date"))
 
 
 def parse_instant(text: Column) -> Column:
