@@ -98,16 +98,18 @@ def reminder_outbox(
     window_end,
     sent: DataFrame | None = None,
 ) -> DataFrame:
-    """Messages due in ``[window_start, window_end)``, sendable while credit lasts.
+    """Messages due in ``[window_start, window_end)`` (open when None), sendable while credit lasts.
 
     Each message costs one credit of its channel (e-mail: one of the allowance), taken in order
     of due time, booking, reminder and channel; a refusal consumes nothing. As every message
     costs exactly one, the first ``available`` messages of a company and channel are sendable,
     so a rank replaces the sequential fold. ``balances`` is ``tenants.usage_summary``.
     """
-    lo = F.lit(window_start).cast("timestamp_ntz")
-    hi = F.lit(window_end).cast("timestamp_ntz")
-    due = messages.filter((F.col("due_at") >= lo) & (F.col("due_at") < hi))
+    due = messages
+    if window_start is not None:
+        due = due.filter(F.col("due_at") >= F.lit(window_start).cast("timestamp_ntz"))
+    if window_end is not None:
+        due = due.filter(F.col("due_at") < F.lit(window_end).cast("timestamp_ntz"))
     if sent is not None:
         due = due.join(sent.select("booking_id", "reminder", "channel"), ["booking_id", "reminder", "channel"], "left_anti")
     order = [F.col("due_at"), F.col("booking_id"), F.col("reminder"), F.col("channel")]

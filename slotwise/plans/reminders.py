@@ -2,18 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.operators import reminders, tenants
 from slotwise.plans.context import Tables, save
 
-# Default send window: every due time the exports can produce.
-DEFAULT_WINDOW_START = dt.datetime(2023, 12, 1)
-DEFAULT_WINDOW_END = dt.datetime(2025, 8, 1)
-
-
 def _schedule(t: Tables) -> DataFrame:
     settings = tenants.resolve_reminder_settings(t.raw("companies"), t.reminder_settings())
     return reminders.reminder_schedule(t.bookings_typed(), settings)
@@ -33,13 +26,14 @@ def render_reminder_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reminder_outbox(
     spark: SparkSession,
     tables_dir: str,
-    window_start=DEFAULT_WINDOW_START,
-    window_end=DEFAULT_WINDOW_END,
+    window_start=None,
+    window_end=None,
     sent: DataFrame | None = None,
 ) -> DataFrame:
     """Reminders due in the window, marked sendable while credit lasts.
 
-    Writes the outbox and the balances after the sendable messages consumed their credit.
+    Without a window every scheduled reminder is taken. Writes the outbox and the balances
+    after the sendable messages consumed their credit.
     """
     t = Tables(spark, tables_dir)
     messages = reminders.render_reminder_messages(_schedule(t), t.raw("companies"))
