@@ -94,8 +94,8 @@ def render_reminder_messages(schedule: DataFrame, companies: DataFrame) -> DataF
 def reminder_outbox(
     messages: DataFrame,
     balances: DataFrame,
-    window_start,
-    window_end,
+    window_start=None,
+    window_end=None,
     sent: DataFrame | None = None,
 ) -> DataFrame:
     """Messages due in ``[window_start, window_end)`` (open when None), sendable while credit lasts.

@@ -10,7 +10,7 @@ from slotwise.sources.tables import raw_schema
 
 
 def company(id_, **kw):
-    """A companies export row with neutral defaults; keyword arguments override columns."""
+    """A made-up companies export row with neutral defaults; keyword arguments override columns."""
     row = {f.name: None for f in raw_schema("companies").fields}
     row.update(
         id=id_, name=f"Zaak {id_}", email=f"info{id_}@example.com", paid=0, ai_assistant_enabled=0,

@@ -1,4 +1,7 @@
-"""Change merges: ids, slugs, status changes, patches, profiles, payments, bookings."""
+"""Change merges: ids, slugs, status changes, patches, profiles, payments, bookings.
+
+Names, emails, checkout sessions and requests below are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Per-company lookups and settings."""
+"""Per-company lookups and settings.
+
+All emails and phone numbers below are made up for the tests.
+"""
 
 from __future__ import annotations
 
