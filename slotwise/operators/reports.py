@@ -156,10 +156,17 @@ def no_show_rates(bookings: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_customers(bookings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct customers per company (HyperLogLog++, ~1% relative error)."""
+def approx_distinct_customers(bookings: DataFrame) -> DataFrame:
+    """Distinct customers per company, counted exactly.
+
+    The count runs as a two-stage distinct aggregation: (company, customer) pairs are
+    de-duplicated map-side, shuffled on both keys (so a huge company spreads over many tasks)
+    and counted per company. For typical tenants the de-duplicated pairs are far smaller than
+    the dense HyperLogLog++ sketch each company would carry per partition (about 13 KB at 1%
+    error), and small companies are where sketches miss by more than a few percent.
+    """
     return bookings.groupBy("company_id").agg(
-        F.approx_count_distinct(customer_key(F.col("customer")), rsd).cast("double").alias("approx_customers")
+        F.countDistinct(customer_key(F.col("customer"))).cast("double").alias("approx_customers")
     )
 
 

@@ -88,3 +88,22 @@ def test_old_exports_get_declared_defaults(spark):
     assert (row.company_id, row.whatsapp_credits, row.sms_credits, row.email_limit, row.email_used) == (1, 2, 7, 1000, 0)
     bookings = spark.createDataFrame([(1, 1, "2024-01-01")], "id BIGINT, company_id BIGINT, date STRING")
     assert exports.evolve_schema(bookings, "bookings").first().status == "scheduled"
+
+
+def test_csv_and_json_exports_read_with_fixed_schema(spark):
+    import tempfile
+
+    from slotwise.sources.tables import write_export
+
+    rows = spark.createDataFrame(
+        [(1, 2, "Maandag", "9:00", "12:00"), (2, 2, "Dinsdag", "x", "12:00")],
+        "id BIGINT, company_id BIGINT, day STRING, start_time STRING, end_time STRING",
+    )
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for fmt in ("csv", "json"):
+        write_export(rows, f"{base}/availability.{fmt}", fmt)
+        back = read_export(spark, f"{base}/availability.{fmt}", "availability", fmt)
+        assert back.schema == rows.schema
+        typed = ingest_ops.ingest_availability(back)
+        assert [(r.id, r.start_min) for r in typed.rows.collect()] == [(1, 540)]
+        assert [(r.id, r.reason) for r in typed.rejects.collect()] == [(2, "bad_start_time")]
