@@ -13,7 +13,7 @@ base and nothing taken is numbered by ``row_number``; the rest are folded in req
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions import text
@@ -50,6 +50,43 @@ def assign_ids(
     return numbered.withColumn(id_col, new_id.cast("long")).drop("_pid", "_mid", "_offset", "_first")
 
 
+def rank_within(
+    df: DataFrame,
+    by: list[str],
+    order: list[Column],
+    out: str = "position",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out`` = 1, 2, ... within each group of ``by`` following ``order`` (a total order).
+
+    The same numbers as ``row_number().over(Window.partitionBy(by).orderBy(order))``, without
+    sorting a whole group in one task: rows are range-partitioned on (by, order), so a group
+    holding a third of the table spans many partitions; each partition numbers its rows, and
+    each run of a group is shifted by the sizes of that group's runs in earlier partitions
+    (a window over at most one row per group and partition). The numbered rows are
+    checkpointed so the counts and the numbers come from the same partitioning. Group keys
+    must not be NULL.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = [F.col(c).asc() for c in by] + list(order)
+    tagged = (
+        df.repartitionByRange(n, *sort)
+        .sortWithinPartitions(*sort)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    runs = tagged.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    numbered = tagged.join(runs.select("_pid", *by, "_offset", "_first"), ["_pid", *by])
+    rank = F.col("_offset") + (F.col("_mid") - F.col("_first")) + F.lit(1)
+    return numbered.withColumn(out, rank.cast("int")).drop("_pid", "_mid", "_offset", "_first").select(
+        *df.columns, out
+    )
+
+
 def max_id(df: DataFrame, col: str = "id") -> int:
     """Highest id in a table, 0 when empty (a single aggregate value)."""
     value = df.agg(F.max(col)).first()[0]

@@ -7,10 +7,11 @@ appointments themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions import clock
+from slotwise.operators import keys
 from slotwise.operators.tenants import DEFAULT_REMINDER_SETTINGS
 
 CHANNELS = ["sms", "whatsapp", "email"]
@@ -113,9 +114,8 @@ def reminder_outbox(
     if sent is not None:
         due = due.join(sent.select("booking_id", "reminder", "channel"), ["booking_id", "reminder", "channel"], "left_anti")
     order = [F.col("due_at"), F.col("booking_id"), F.col("reminder"), F.col("channel")]
-    ranked = due.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("company_id", "channel").orderBy(*order))
-    ).withColumn("position", F.row_number().over(Window.partitionBy("company_id").orderBy(*order)))
+    # Distributed ranks: a company with a third of all reminders is numbered across many tasks.
+    ranked = keys.rank_within(keys.rank_within(due, ["company_id", "channel"], order, "_rank"), ["company_id"], order)
     credit = balances.select(
         "company_id",
         F.col("sms_credits").alias("_sms"),

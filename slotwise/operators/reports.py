@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions import clock, money, text
+from slotwise.operators import keys
 
 STATUSES = ["scheduled", "completed", "no_show", "cancelled"]
 
@@ -54,36 +55,36 @@ def _customer_totals(bookings: DataFrame) -> DataFrame:
 
 
 def customer_stats(bookings: DataFrame) -> DataFrame:
-    """Bookings, revenue and last date per company and customer, busiest customers first."""
-    order = Window.partitionBy("company_id").orderBy(
-        F.col("total_bookings").desc(), F.col("last_date").desc_nulls_last(), F.col("customer_key").asc()
-    )
-    return _customer_totals(bookings).withColumn("position", F.row_number().over(order))
+    """Bookings, revenue and last date per company and customer, busiest customers first.
+
+    The position is a distributed rank (``keys.rank_within``): a company with millions of
+    customers is ranked across many tasks.
+    """
+    order = [F.col("total_bookings").desc(), F.col("last_date").desc_nulls_last(), F.col("customer_key").asc()]
+    return keys.rank_within(_customer_totals(bookings), ["company_id"], order)
 
 
 def list_bookings(bookings: DataFrame) -> DataFrame:
-    """Readable bookings, latest date and start first, with zero-padded times."""
-    order = Window.partitionBy("company_id").orderBy(
-        F.col("date").desc(), F.col("start_min").desc(), F.col("id").asc()
-    )
-    return (
-        bookings.filter(
-            F.col("date").isNotNull() & F.col("start_min").isNotNull() & F.col("end_min").isNotNull()
-        )
-        .select(
-            "company_id",
-            "id",
-            "customer",
-            "date",
-            clock.format_hhmm(F.col("start_min")).alias("start_time"),
-            clock.format_hhmm(F.col("end_min")).alias("end_time"),
-            F.col("total_price").cast(money.CENTS).alias("total_price"),
-            "status",
-            "start_min",
-        )
-        .withColumn("position", F.row_number().over(order))
-        .drop("start_min")
-    )
+    """Readable bookings, latest date and start first, with zero-padded times.
+
+    The position is a distributed rank (``keys.rank_within``), so the largest company's
+    bookings are numbered across many tasks rather than sorted in one.
+    """
+    readable = bookings.filter(
+        F.col("date").isNotNull() & F.col("start_min").isNotNull() & F.col("end_min").isNotNull()
+    ).select(
+        "company_id",
+        "id",
+        "customer",
+        "date",
+        clock.format_hhmm(F.col("start_min")).alias("start_time"),
+        clock.format_hhmm(F.col("end_min")).alias("end_time"),
+        F.col("total_price").cast(money.CENTS).alias("total_price"),
+        "status",
+        "start_min",
+    )
+    order = [F.col("date").desc(), F.col("start_min").desc(), F.col("id").asc()]
+    return keys.rank_within(readable, ["company_id"], order).drop("start_min")
 
 
 def company_summary(bookings: DataFrame, customer_stats_df: DataFrame) -> DataFrame:

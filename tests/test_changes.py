@@ -177,3 +177,18 @@ def test_company_settings_last_write_per_group(spark):
 def test_delete_services_keeps_items(spark):
     services = spark.createDataFrame([(1,), (2,), (3,)], "id BIGINT")
     assert sorted(r.id for r in changes.delete_services(services, spark.createDataFrame([(2,), (2,)], "id BIGINT")).collect()) == [1, 3]
+
+
+def test_distributed_rank_equals_row_number_on_skewed_groups(spark):
+    from pyspark.sql import Window
+
+    # One group holds most rows; ties in the first sort key are broken by the id.
+    df = spark.range(0, 20000).select(
+        F.when(F.col("id") % 10 < 7, F.lit(1)).otherwise(F.col("id") % 50).alias("company_id"),
+        (F.col("id") % 37).alias("score"),
+        F.col("id"),
+    )
+    order = [F.col("score").desc(), F.col("id").asc()]
+    got = keys.rank_within(df, ["company_id"], order, partitions=11)
+    want = df.withColumn("position", F.row_number().over(Window.partitionBy("company_id").orderBy(*order)))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
