@@ -6,57 +6,56 @@ per-company ``position`` (or section and line ranks) so the order survives any p
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions import clock, money, text
+from slotwise.operators import keys
 
 
 def _catalog_order():
     return [F.coalesce(F.col("category"), F.lit("")).asc(), F.col("name").asc(), F.col("id").asc()]
 
 
+# Positions below are distributed ranks (keys.rank_within): a company holding a large share of
+# all services or windows is numbered across many tasks instead of sorted in one.
+
+
 def list_categories(categories: DataFrame) -> DataFrame:
     """Each company's categories by name (case-sensitive binary order), ties by id."""
-    order = Window.partitionBy("company_id").orderBy(F.col("name").asc(), F.col("id").asc())
-    return categories.select("company_id", "id", "name", "description").withColumn(
-        "position", F.row_number().over(order)
-    )
+    rows = categories.select("company_id", "id", "name", "description")
+    return keys.rank_within(rows, ["company_id"], [F.col("name").asc(), F.col("id").asc()])
 
 
 def list_services(services: DataFrame) -> DataFrame:
     """Every service of each company, active or not, by category then name."""
-    order = Window.partitionBy("company_id").orderBy(*_catalog_order())
-    return services.select(
+    rows = services.select(
         "company_id", "id", "name", "price", "duration", "category", "description", "is_active"
-    ).withColumn("position", F.row_number().over(order))
+    )
+    return keys.rank_within(rows, ["company_id"], _catalog_order())
 
 
 def list_availability(availability: DataFrame) -> DataFrame:
     """Opening windows from Monday to Sunday, other day texts last, then by start."""
-    ranked = availability.withColumn("day_rank", clock.dutch_day_rank(F.col("day")))
-    order = Window.partitionBy("company_id").orderBy(
-        F.col("day_rank").asc(), F.col("start_min").asc(), F.col("id").asc()
-    )
-    return ranked.select(
+    rows = availability.select(
         "company_id",
         "id",
         "day",
-        "day_rank",
+        clock.dutch_day_rank(F.col("day")).alias("day_rank"),
         clock.format_hhmm(F.col("start_min")).alias("start_time"),
         clock.format_hhmm(F.col("end_min")).alias("end_time"),
-        F.row_number().over(order).alias("position"),
+        "start_min",
     )
+    order = [F.col("day_rank").asc(), F.col("start_min").asc(), F.col("id").asc()]
+    return keys.rank_within(rows, ["company_id"], order).drop("start_min")
 
 
 def public_services(services: DataFrame) -> DataFrame:
     """Published services per company in catalogue order."""
-    order = Window.partitionBy("company_id").orderBy(*_catalog_order())
-    return (
-        services.filter(F.col("is_active"))
-        .select("company_id", "id", "name", "price", "duration", "category", "description")
-        .withColumn("position", F.row_number().over(order))
+    rows = services.filter(F.col("is_active")).select(
+        "company_id", "id", "name", "price", "duration", "category", "description"
     )
+    return keys.rank_within(rows, ["company_id"], _catalog_order())
 
 
 def service_price_list(services: DataFrame) -> DataFrame:
@@ -95,18 +94,27 @@ def catalog_sections(services: DataFrame, include_uncategorized: bool = False) -
     active = services.filter(F.col("is_active"))
     if not include_uncategorized:
         active = active.filter(F.col("category").isNotNull())
-    label = F.when(text.is_blank(F.col("category")), F.lit(text.OTHER_SERVICES_LABEL)).otherwise(
-        F.col("category")
+    sections = keys.rank_within(
+        active.select("company_id", "category").distinct(),
+        ["company_id"],
+        [F.col("category").asc_nulls_first()],
+        "section_rank",
     )
-    sections = Window.partitionBy("company_id").orderBy(F.col("category").asc_nulls_first())
-    lines = Window.partitionBy("company_id", "category").orderBy(F.col("name").asc(), F.col("id").asc())
-    return active.select(
-        "company_id",
-        "category",
+    lines = keys.rank_within(
+        active.select("company_id", "category", "id", "name", "price", "duration", "description"),
+        ["company_id", "category"],
+        [F.col("name").asc(), F.col("id").asc()],
+        "line_rank",
+    )
+    same_section = (lines["company_id"] == sections["company_id"]) & lines["category"].eqNullSafe(sections["category"])
+    label = F.when(text.is_blank(lines["category"]), F.lit(text.OTHER_SERVICES_LABEL)).otherwise(lines["category"])
+    return lines.join(sections, same_section).select(
+        lines["company_id"],
+        lines["category"],
         label.alias("label"),
-        F.dense_rank().over(sections).alias("section_rank"),
+        "section_rank",
         F.col("id").alias("service_id"),
-        F.row_number().over(lines).alias("line_rank"),
+        "line_rank",
         catalog_line(F.col("name"), F.col("price"), F.col("duration")).alias("line"),
         F.nullif(F.col("description"), F.lit("")).alias("caption"),
     )

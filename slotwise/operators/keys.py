@@ -64,8 +64,8 @@ def rank_within(
     holding a third of the table spans many partitions; each partition numbers its rows, and
     each run of a group is shifted by the sizes of that group's runs in earlier partitions
     (a window over at most one row per group and partition). The numbered rows are
-    checkpointed so the counts and the numbers come from the same partitioning. Group keys
-    must not be NULL.
+    checkpointed so the counts and the numbers come from the same partitioning. NULL group
+    keys form a group of their own.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -79,12 +79,13 @@ def rank_within(
     )
     runs = tagged.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = tagged.join(runs.select("_pid", *by, "_offset", "_first"), ["_pid", *by])
-    rank = F.col("_offset") + (F.col("_mid") - F.col("_first")) + F.lit(1)
-    return numbered.withColumn(out, rank.cast("int")).drop("_pid", "_mid", "_offset", "_first").select(
-        *df.columns, out
+    runs = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).select(
+        F.col("_pid").alias("_run_pid"), *[F.col(c).alias(f"_run_{c}") for c in by], "_offset", "_first"
     )
+    same_run = [F.col("_pid") == F.col("_run_pid")] + [F.col(c).eqNullSafe(F.col(f"_run_{c}")) for c in by]
+    numbered = tagged.join(runs, same_run)
+    rank = F.col("_offset") + (F.col("_mid") - F.col("_first")) + F.lit(1)
+    return numbered.select(*df.columns, rank.cast("int").alias(out))
 
 
 def max_id(df: DataFrame, col: str = "id") -> int:
