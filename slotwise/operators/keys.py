@@ -6,8 +6,9 @@ and shifted by the counts of the partitions before them (a table with one row pe
 
 ``assign_slugs`` gives each new row the first free slug among ``base``, ``base-2``,
 ``base-3`` ... in request order. Collisions can only happen inside a *family* (the slug with
-trailing ``-<digits>`` groups removed), so families are independent. A family with a single
-base and nothing taken is numbered by ``row_number``; the rest are folded in request order.
+trailing ``-<digits>`` groups removed), so families are independent. A family whose requests
+share one stem is solved exactly with distributed ranks; families where different stems
+collide are folded in request order.
 """
 
 from __future__ import annotations
@@ -117,10 +118,53 @@ def _fold_family(key, pdf):
     return pd.DataFrame({"_row": pd.Series(rows, dtype="int64"), "slug": pd.Series(slugs, dtype="object")})
 
 
+def _suffix_of(slug: Column, base: Column) -> Column:
+    """k when ``slug`` is candidate k of ``base`` (``base`` is k = 1, ``base-k`` for k >= 2)."""
+    tail = F.substring(slug, F.length(base) + 2, 1 << 20)
+    numbered = slug.startswith(F.concat(base, F.lit("-"))) & tail.rlike("^[1-9][0-9]{0,8}$")
+    return F.when(slug == base, F.lit(1)).when(numbered & (tail.cast("int") >= 2), tail.cast("int"))
+
+
+def _single_stem_slugs(reqs: DataFrame, used: DataFrame) -> DataFrame:
+    """Exact slugs for families whose requests all share one stem, without a sequential fold.
+
+    With K the taken suffix numbers of the stem in ascending order, ranked j = 1, 2, ..., and
+    g = k - j the count of free numbers below k, the i-th request (in request order) receives
+    the i-th free number f(i) = i + #{g < i}. That is exactly its position when requests
+    (key i - 1/2) and taken numbers (key g) are sorted together, so two distributed ranks
+    replace the fold, however many requests share the stem.
+    """
+    numbered = rank_within(reqs.select("base", "_row", "_order"), ["base"], [F.col("_order").asc()], "_i")
+    stems = reqs.select("base", "family").distinct()
+    taken = (
+        used.join(stems, "family")
+        .select("base", _suffix_of(F.col("_taken"), F.col("base")).alias("_k"))
+        .filter(F.col("_k").isNotNull())
+        .distinct()
+    )
+    ranked_taken = rank_within(taken, ["base"], [F.col("_k").asc()], "_j")
+    merged = numbered.select("base", "_row", (F.col("_i") - F.lit(0.5)).alias("_key"), F.lit(1).alias("_kind")).unionByName(
+        ranked_taken.select(
+            "base",
+            F.lit(None).cast("long").alias("_row"),
+            (F.col("_k") - F.col("_j")).cast("double").alias("_key"),
+            F.lit(0).alias("_kind"),
+        )
+    )
+    placed = rank_within(merged, ["base"], [F.col("_key").asc(), F.col("_kind").asc()], "_p")
+    k = F.col("_p")
+    return placed.filter(F.col("_kind") == 1).select(
+        "_row",
+        F.when(k == 1, F.col("base")).otherwise(F.concat(F.col("base"), F.lit("-"), k.cast("string"))).alias("slug"),
+    )
+
+
 def assign_slugs(requests: DataFrame, taken: DataFrame) -> DataFrame:
     """Slugs for ``requests`` (``_row`` key, ``_order`` and ``name``) given ``taken`` slugs.
 
     Returns (``_row``, ``slug``). ``taken`` has one column ``slug`` of already used slugs.
+    Families whose requests share one stem are solved with distributed ranks; families where
+    different stems can collide (such as "A" and "A 2") are folded in request order.
     """
     reqs = requests.select("_row", "_order", text.slug_base(F.col("name")).alias("base")).withColumn(
         "family", text.slug_family(F.col("base"))
@@ -129,21 +173,14 @@ def assign_slugs(requests: DataFrame, taken: DataFrame) -> DataFrame:
         F.col("_taken").isNotNull() & (F.col("_taken") != "")
     ).distinct().withColumn("family", text.slug_family(F.col("_taken")))
 
-    fam_stats = reqs.groupBy("family").agg(F.countDistinct("base").alias("_bases"))
-    busy = used.select("family").distinct().withColumn("_busy", F.lit(True))
-    classified = reqs.join(fam_stats, "family").join(busy, "family", "left")
-    simple = F.col("_busy").isNull() & (F.col("_bases") == 1)
+    stems = reqs.groupBy("family").agg(F.countDistinct("base").alias("_bases"))
+    classified = reqs.join(stems, "family")
+    single = classified.filter(F.col("_bases") == 1).drop("_bases")
+    easy_slugs = _single_stem_slugs(single, used)
 
-    easy = classified.filter(simple)
-    rank = F.row_number().over(Window.partitionBy("base").orderBy("_order"))
-    easy_slugs = easy.withColumn("_k", rank).select(
-        "_row",
-        F.when(F.col("_k") == 1, F.col("base"))
-        .otherwise(F.concat(F.col("base"), F.lit("-"), F.col("_k").cast("string")))
-        .alias("slug"),
+    hard = classified.filter(F.col("_bases") > 1).select(
+        "family", "_row", "_order", "base", F.lit(None).cast("string").alias("_taken")
     )
-
-    hard = classified.filter(~simple).select("family", "_row", "_order", "base", F.lit(None).cast("string").alias("_taken"))
     hard_taken = used.join(hard.select("family").distinct(), "family", "left_semi").select(
         "family",
         F.lit(None).cast("long").alias("_row"),

@@ -192,3 +192,33 @@ def test_distributed_rank_equals_row_number_on_skewed_groups(spark):
     got = keys.rank_within(df, ["company_id"], order, partitions=11)
     want = df.withColumn("position", F.row_number().over(Window.partitionBy("company_id").orderBy(*order)))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_single_stem_slugs_fill_gaps_between_taken_ones(spark):
+    folder = write_tables(spark, {"companies": [
+        company(1, name="Studio", slug="studio"), company(2, name="Studio", slug="studio-3"),
+        company(3, name="Studio", slug="studio-02"), company(4, name="Studio", slug=None),
+        company(5, name="Studio", slug=None), company(6, name="Studio", slug=""), company(7, name="Studio", slug=None),
+        company(8, name="X", slug="studio-5"),
+    ]})
+    got = {r.id: r.slug for r in change_jobs.backfill_slugs(spark, folder).collect()}
+    assert [got[i] for i in (4, 5, 6, 7)] == ["studio-2", "studio-4", "studio-6", "studio-7"]
+
+
+def test_slugs_match_sequential_rule_on_random_names(spark):
+    import random
+
+    rng = random.Random(3)
+    names = [rng.choice(["A", "A 2", "B", "B", "Café", "!!", "A-2 2", "C 3"]) for _ in range(60)]
+    taken = set()
+    want = []
+    for n in names:
+        import re as _re
+        base = _re.sub(r"-+", "-", _re.sub(r"[^a-z0-9]+", "-", n.strip().lower())).strip("-") or "bedrijf"
+        k = 1
+        while (base if k == 1 else f"{base}-{k}") in taken:
+            k += 1
+        slug = base if k == 1 else f"{base}-{k}"
+        taken.add(slug)
+        want.append(slug)
+    assert _slugs(spark, names) == want
