@@ -46,11 +46,22 @@ def parse_hhmm_lenient(text: Column, default_minutes: int = 540) -> Column:
     return F.when(valid, hour * 60 + minute).otherwise(F.lit(default_minutes)).cast("int")
 
 
+# "00:00" .. "23:59": the text of every minute of a day, indexed by minute + 1.
+_DAY_CLOCK = [f"{h:02d}:{m:02d}" for h in range(24) for m in range(60)]
+
+
 def format_hhmm(minutes: Column) -> Column:
-    """Zero-padded ``HH:MM`` text for minutes after midnight; NULL stays NULL."""
+    """Zero-padded ``HH:MM`` text for minutes after midnight; NULL stays NULL.
+
+    Minutes of one day are looked up in a constant array (cheaper than building the string
+    per row); other values are formatted arithmetically.
+    """
     hours = F.lpad((minutes / 60).cast("int").cast("string"), 2, "0")
     mins = F.lpad(F.pmod(minutes, F.lit(60)).cast("string"), 2, "0")
-    return F.concat(hours, F.lit(":"), mins)
+    built = F.concat(hours, F.lit(":"), mins)
+    table = F.array(*[F.lit(t) for t in _DAY_CLOCK])
+    in_day = minutes.between(0, MINUTES_PER_DAY - 1)
+    return F.when(in_day, F.element_at(table, minutes + 1)).otherwise(built)
 
 
 def parse_iso_date(text: Column) -> Column:
