@@ -16,10 +16,17 @@ SESSION_SETTINGS = {
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the settings the jobs depend on (UTC session zone, adaptive execution)."""
+    """Pin the settings the jobs depend on (UTC session zone, adaptive execution).
+
+    When the cluster names ``spark.checkpoint.dir`` but the context has no checkpoint folder
+    yet, the context is pointed at it, so reliable checkpoints land in the shared folder.
+    """
     for key, value in SESSION_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if configured and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(configured)
     return spark
 
 
