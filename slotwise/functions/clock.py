@@ -80,11 +80,6 @@ def format_instant(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
 
 
-def weekday_index(date: Column) -> Column:
-    """0 for Monday through 6 for Sunday."""
-    return F.weekday(date)
-
-
 def dutch_weekday(date: Column) -> Column:
     """The Dutch weekday name of a date, as stored in opening windows."""
     names = F.array(*[F.lit(n) for n in DUTCH_WEEKDAYS])

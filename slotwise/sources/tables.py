@@ -9,7 +9,6 @@ instants by :func:`as_instant`.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 RAW_SCHEMAS: dict[str, str] = {
