@@ -157,6 +157,35 @@ def no_show_rates(bookings: DataFrame) -> DataFrame:
     )
 
 
+def customer_retention(bookings: DataFrame, horizon_days: int = 90) -> DataFrame:
+    """Per company and cohort month: new customers and those who came back within the horizon.
+
+    A customer's cohort is the month of their first dated, non-cancelled booking; they count
+    as returned when another such booking lies 1 to ``horizon_days`` days after it. Two
+    aggregations (first date, then first later date) replace any per-customer list, so a
+    customer with very many bookings costs no more than a partial aggregate.
+    """
+    visits = bookings.filter(F.col("date").isNotNull() & (F.col("status") != "cancelled")).select(
+        "company_id", customer_key(F.col("customer")).alias("customer_key"), "date"
+    ).filter(F.col("customer_key").isNotNull())
+    firsts = visits.groupBy("company_id", "customer_key").agg(F.min("date").alias("first_date"))
+    returns = (
+        visits.join(firsts, ["company_id", "customer_key"])
+        .filter(F.col("date") > F.col("first_date"))
+        .groupBy("company_id", "customer_key")
+        .agg(F.min("date").alias("next_date"))
+    )
+    cohorts = firsts.join(returns, ["company_id", "customer_key"], "left").select(
+        "company_id",
+        F.date_format("first_date", "yyyy-MM").alias("cohort_month"),
+        (F.datediff("next_date", "first_date") <= horizon_days).alias("_back"),
+    )
+    return cohorts.groupBy("company_id", "cohort_month").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count(F.when(F.col("_back"), F.lit(1))).alias("returned_90d"),
+    ).withColumn("retention_rate", F.col("returned_90d") / F.col("customers"))
+
+
 def approx_distinct_customers(bookings: DataFrame) -> DataFrame:
     """Distinct customers per company, counted exactly.
 

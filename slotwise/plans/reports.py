@@ -66,6 +66,11 @@ def no_show_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.no_show_rates(Tables(spark, tables_dir).bookings_typed())
 
 
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New customers per company and first-visit month, and how many returned within 90 days."""
+    return reports.customer_retention(Tables(spark, tables_dir).bookings_typed())
+
+
 def approx_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct customers per company."""
     return reports.approx_distinct_customers(Tables(spark, tables_dir).bookings_typed())
@@ -208,3 +213,17 @@ UNION ALL
 SELECT id, booking_id, service_id, name, 'missing_service' FROM booking_items
 WHERE service_id IS NOT NULL AND service_id NOT IN (SELECT id FROM services)
 """
+
+# Cohorts by first non-cancelled visit month and returns within 90 days.
+CUSTOMER_RETENTION_SQL = f"""
+WITH v AS (SELECT company_id, customer_key, date FROM ({_TYPED}) b
+           WHERE date IS NOT NULL AND status <> 'cancelled' AND customer_key IS NOT NULL),
+     f AS (SELECT company_id, customer_key, min(date) AS first_date FROM v GROUP BY ALL),
+     n AS (SELECT v.company_id, v.customer_key, min(v.date) AS next_date FROM v JOIN f USING (company_id, customer_key)
+           WHERE v.date > f.first_date GROUP BY ALL)
+SELECT f.company_id, strftime(f.first_date, '%Y-%m') AS cohort_month, count(*) AS customers,
+       count(*) FILTER (WHERE n.next_date - f.first_date <= 90) AS returned_90d,
+       count(*) FILTER (WHERE n.next_date - f.first_date <= 90) / count(*) AS retention_rate
+FROM f LEFT JOIN n USING (company_id, customer_key)
+GROUP BY ALL
+"""
