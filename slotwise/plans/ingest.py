@@ -30,12 +30,13 @@ def ingest_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed bookings written by month of date; unreadable rows quarantined."""
     result = ingest.ingest_bookings(Tables(spark, tables_dir).raw("bookings"))
     save(result.rejects, "ingest_bookings", "rejects")
-    # One shuffle by month, files clustered by company: month filters prune folders and company
-    # filters skip row groups by their min/max statistics.
+    # Range-partitioned on (month, company): balanced tasks (a big month spans many of them)
+    # and files clustered by company, so month filters prune folders and company filters skip
+    # row groups by their min/max statistics.
     by_month = (
         result.rows.withColumn("month", F.date_format("date", "yyyy-MM"))
-        .repartition("month")
-        .sortWithinPartitions("company_id", "date", "id")
+        .repartitionByRange("month", "company_id")
+        .sortWithinPartitions("month", "company_id", "date", "id")
     )
     return save(by_month, "ingest_bookings", partition_by=["month"]).drop("month")
 
