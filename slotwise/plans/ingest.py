@@ -72,5 +72,6 @@ def export_bookings_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     Reading the written folder with the bookings ingest gives back the same typed rows.
     """
     valid = ingest.ingest_bookings(Tables(spark, tables_dir).raw("bookings")).rows
-    written = save(exports.bookings_text(valid), "export_bookings_text", partition_by=["month"])
+    text_rows = exports.bookings_text(valid).repartitionByRange("month", "company_id")
+    written = save(text_rows, "export_bookings_text", partition_by=["month"])
     return written.drop("created_at").withColumn("total_price", F.col("total_price").cast("decimal(12,2)"))
