@@ -1,0 +1 @@
+"""Ready-to-run jobs taking (spark, tables_dir): read the exports, run the operators, write the outputs."""

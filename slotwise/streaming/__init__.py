@@ -1,0 +1 @@
+"""Structured Streaming jobs over the logged tables, with exactly-once micro-batch outputs."""
