@@ -10,8 +10,11 @@ TOTAL = "decimal(18,2)"
 
 
 def to_cents(amount: Column, type_: str = CENTS) -> Column:
-    """A floating euro amount as exact cents, rounded half up on its shortest decimal form."""
-    return amount.cast(type_)
+    """A floating euro amount as exact cents, rounded half up on its shortest decimal form.
+
+    An amount too large for the type becomes NULL instead of failing the job.
+    """
+    return amount.try_cast(type_)
 
 
 def euro_text(amount: Column) -> Column:

@@ -29,7 +29,7 @@ def reminder_schedule(bookings: DataFrame, resolved_settings: DataFrame) -> Data
     ).select(F.col("id").alias("booking_id"), "company_id", "date", "start_min", "customer")
     joined = booked.join(active, "company_id", "inner")
     rem1_at = clock.at_minute(
-        F.date_sub(F.col("date"), F.col("rem1_days_before").cast("int")),
+        F.date_sub(F.col("date"), F.col("rem1_days_before").try_cast("int")),
         clock.parse_hhmm_lenient(F.col("rem1_time")),
     )
     rem2_at = clock.at_minute(F.col("date"), F.col("start_min") - F.col("rem2_minutes_before"))
