@@ -200,11 +200,12 @@ def approx_distinct_customers(bookings: DataFrame) -> DataFrame:
     )
 
 
-def approx_price_quantiles(bookings: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_price_quantiles(bookings: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile booking price per company.
 
     ``percentile_approx`` keeps a mergeable summary per company, so the shuffle carries one
-    small sketch per company and partition instead of the prices.
+    small sketch per company and partition instead of the prices. An accuracy of 1000 keeps
+    the rank error within 0.1% of the company's bookings (small companies are exact).
     """
     q = F.percentile_approx("total_price", [0.5, 0.9], accuracy)
     return bookings.groupBy("company_id").agg(
