@@ -1,10 +1,10 @@
 """Streaming booking intake and status updates with exactly-once micro-batch outputs.
 
 Both jobs keep their progress in the tables they write: booking ids continue above the highest
-id committed by earlier micro-batches, and the current-status table is rewritten as a new
-version per micro-batch from the previous version plus the batch's latest changes. A replayed
-micro-batch sees only earlier batches and writes nothing if it was already committed, so ids
-and versions come out the same however often the job restarts.
+id committed by earlier micro-batches, and status changes are appended per micro-batch as
+deltas with periodic compacted snapshots. A replayed micro-batch sees only earlier batches and
+writes nothing if it was already committed, so ids and statuses come out the same however
+often the job restarts.
 """
 
 from __future__ import annotations
@@ -77,48 +77,52 @@ def status_change_stream(
     spark: SparkSession,
     source: str,
     bookings: DataFrame,
-    current: EpochTable,
+    deltas: EpochTable,
+    snapshots: EpochTable,
     rejects: EpochTable,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    compact_every: int = 20,
 ) -> StreamingQuery:
     """Upsert the latest valid status per booking as status changes arrive.
 
     Each micro-batch validates its changes against the static bookings (as
-    ``changes.apply_status_changes``), keeps the highest-seq valid change per booking, and
-    writes the next version of the current-status table: the previous version with those
-    bookings replaced.
+    ``changes.apply_status_changes``) and appends only its bookings' latest valid change to
+    ``deltas``, so a batch costs what it changes, not the table size. Every ``compact_every``
+    batches the current table is also written whole to ``snapshots``; readers take the latest
+    snapshot plus the later deltas and keep the highest seq per booking.
     """
     feed = _reader(spark, "status_changes", source, max_files_per_trigger)
     owners = bookings.select("id", "company_id")
 
     def process(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
-        if current.committed(session, epoch):
+        if deltas.committed(session, epoch):
             return
         merged = changes.apply_status_changes(owners.withColumn("status", F.lit(None).cast("string")), batch)
         updates = merged.rows.filter("changed").select("id", "company_id", "status", "last_seq")
-        previous = current.read(session, before_epoch=epoch)
-        latest_epoch = previous.agg(F.max("epoch")).first()[0]
-        base = previous.filter(F.col("epoch") == latest_epoch).drop("epoch") if latest_epoch is not None else previous.drop("epoch")
-        version = (
-            base.unionByName(updates)
-            .groupBy("id")
-            .agg(F.max_by(F.struct("company_id", "status", "last_seq"), "last_seq").alias("v"))
-            .select("id", "v.company_id", "v.status", "v.last_seq")
-        )
         rejects.write(merged.rejects, epoch)
-        current.write(version, epoch)
+        deltas.write(updates, epoch)
+        if epoch % compact_every == compact_every - 1:
+            snapshots.write(current_status(deltas, snapshots, session), epoch)
 
     writer = feed.writeStream.queryName("status_change_stream").option("checkpointLocation", checkpoint).foreachBatch(process)
     return _trigger(writer, available_now).start()
 
 
-def current_status(current: EpochTable, spark: SparkSession) -> DataFrame:
-    """The latest committed version of the current-status table."""
-    rows = current.read(spark)
-    latest = rows.agg(F.max("epoch")).first()[0]
+def current_status(deltas: EpochTable, snapshots: EpochTable, spark: SparkSession) -> DataFrame:
+    """The current status per booking: latest snapshot plus later deltas, highest seq wins."""
+    snaps = snapshots.read(spark)
+    latest = snaps.agg(F.max("epoch")).first()[0]
     if latest is None:
-        return rows.drop("epoch")
-    return rows.filter(F.col("epoch") == latest).drop("epoch")
+        base, later = snaps.drop("epoch"), deltas.read(spark).drop("epoch")
+    else:
+        base = snaps.filter(F.col("epoch") == latest).drop("epoch")
+        later = deltas.read(spark).filter(F.col("epoch") > latest).drop("epoch")
+    return (
+        base.unionByName(later)
+        .groupBy("id")
+        .agg(F.max_by(F.struct("company_id", "status", "last_seq"), "last_seq").alias("v"))
+        .select("id", "v.company_id", "v.status", "v.last_seq")
+    )
