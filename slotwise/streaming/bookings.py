@@ -37,6 +37,9 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
+PROGRESS_SCHEMA = "bookings_high_water BIGINT, items_high_water BIGINT"
+
+
 def booking_intake_stream(
     spark: SparkSession,
     source: str,
@@ -46,6 +49,7 @@ def booking_intake_stream(
     bookings_out: EpochTable,
     items_out: EpochTable,
     rejects: EpochTable,
+    progress: EpochTable,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
@@ -53,21 +57,31 @@ def booking_intake_stream(
     """Create bookings from booking requests as they arrive, with ids stable across restarts.
 
     Validation, totals and item snapshots are those of ``changes.create_bookings``; ids
-    continue above the stored maxima and above every id committed by earlier batches.
+    continue above the stored maxima and above every id committed by earlier batches. The
+    highest ids so far are carried in ``progress`` (one row per batch, written last), so a
+    batch reads a few small rows instead of every earlier booking. A batch replayed after a
+    failure recomputes the same ids from the same marks and skips outputs already committed.
     """
     requests = _reader(spark, "booking_requests", source, max_files_per_trigger)
 
     def process(batch: DataFrame, epoch: int) -> None:
-        if bookings_out.committed(batch.sparkSession, epoch):
+        session = batch.sparkSession
+        if progress.committed(session, epoch):
             return
-        earlier = bookings_out.read(batch.sparkSession, before_epoch=epoch)
-        earlier_items = items_out.read(batch.sparkSession, before_epoch=epoch)
-        hw = max(bookings_high_water, keys.max_id(earlier))
-        items_hw = max(items_high_water, keys.max_id(earlier_items))
+        marks = progress.read(session, before_epoch=epoch).agg(
+            F.max("bookings_high_water"), F.max("items_high_water")
+        ).first()
+        hw = max(bookings_high_water, marks[0] or 0)
+        items_hw = max(items_high_water, marks[1] or 0)
         created = changes.create_bookings(batch, company_ids, hw, items_hw)
         items_out.write(created.items, epoch)
         rejects.write(created.rejects, epoch)
         bookings_out.write(created.bookings, epoch)
+        written = bookings_out.read(session).filter(F.col("epoch") == epoch)
+        written_items = items_out.read(session).filter(F.col("epoch") == epoch)
+        new_hw = max(hw, keys.max_id(written))
+        new_items_hw = max(items_hw, keys.max_id(written_items))
+        progress.write(session.createDataFrame([(new_hw, new_items_hw)], PROGRESS_SCHEMA), epoch)
 
     writer = requests.writeStream.queryName("booking_intake_stream").option("checkpointLocation", checkpoint).foreachBatch(process)
     return _trigger(writer, available_now).start()
