@@ -127,6 +127,15 @@ def upsert_reminder_settings(spark: SparkSession, tables_dir: str, setting_chang
     )
 
 
+def update_company_settings(spark: SparkSession, tables_dir: str, setting_changes: DataFrame) -> DataFrame:
+    """Apply grouped setting changes (seq, company_id, setting, columns); writes the snapshot.
+
+    Returns the companies after the changes (without passwords).
+    """
+    companies = Tables(spark, tables_dir).raw("companies").drop("password")
+    return save(changes.update_company_settings(companies, setting_changes), "update_company_settings", "companies")
+
+
 CASCADE_TABLES = [
     "companies", "services", "availability", "bookings", "booking_items", "reminder_settings", "message_balances",
 ]
