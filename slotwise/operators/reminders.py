@@ -151,3 +151,23 @@ def balances_after_outbox(outbox: DataFrame, balances: DataFrame) -> DataFrame:
         "email_limit",
         (F.col("email_used") + F.coalesce("_used_email", F.lit(0))).alias("email_used"),
     )
+
+
+def reminder_effect(outbox: DataFrame, bookings: DataFrame) -> DataFrame:
+    """No-show rate of appointments with a sendable reminder against those without one.
+
+    Per company, over bookings with status completed or no_show: ``reminded`` is true when the
+    outbox holds at least one sendable message for the booking. The outbox is reduced to one
+    row per booking before the join, so the join is one-to-one.
+    """
+    reminded = outbox.filter("sendable").select("booking_id").distinct().withColumn("reminded", F.lit(True))
+    outcomes = bookings.filter(F.col("status").isin("completed", "no_show")).select(
+        F.col("id").alias("booking_id"), "company_id", (F.col("status") == "no_show").alias("_missed")
+    )
+    return (
+        outcomes.join(reminded, "booking_id", "left")
+        .withColumn("reminded", F.coalesce("reminded", F.lit(False)))
+        .groupBy("company_id", "reminded")
+        .agg(F.count(F.lit(1)).alias("bookings"), F.count(F.when(F.col("_missed"), F.lit(1))).alias("no_shows"))
+        .withColumn("no_show_rate", F.col("no_shows") / F.col("bookings"))
+    )

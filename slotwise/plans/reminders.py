@@ -41,3 +41,12 @@ def reminder_outbox(
     outbox = save(reminders.reminder_outbox(messages, balances, window_start, window_end, sent), "reminder_outbox", "outbox")
     save(reminders.balances_after_outbox(outbox, balances), "reminder_outbox", "message_balances")
     return outbox
+
+
+def reminder_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per company: no-show rate of appointments with and without a sendable reminder."""
+    t = Tables(spark, tables_dir)
+    messages = reminders.render_reminder_messages(_schedule(t), t.raw("companies"))
+    balances = tenants.usage_summary(t.raw("companies"), t.message_balances())
+    outbox = reminders.reminder_outbox(messages, balances)
+    return reminders.reminder_effect(outbox, t.raw("bookings"))

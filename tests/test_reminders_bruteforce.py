@@ -101,3 +101,17 @@ def test_outbox_spends_credit_like_python(spark):
             expected[(bid, r, ch)] = (ok, position)
     got = {(o.booking_id, o.reminder, o.channel): (o.sendable, o.position) for o in reminders.reminder_outbox(spark, folder).collect()}
     assert got == expected
+
+
+def test_reminder_effect_counts_outcomes(spark):
+    folder = data_dir("sf0.01")
+    sendable = {o.booking_id for o in reminders.reminder_outbox(spark, folder).collect() if o.sendable}
+    want = {}
+    for b in pq.read_table(f"{folder}/bookings.parquet").to_pylist():
+        if b["status"] not in ("completed", "no_show"):
+            continue
+        key = (b["company_id"], b["id"] in sendable)
+        n, missed = want.get(key, (0, 0))
+        want[key] = (n + 1, missed + (b["status"] == "no_show"))
+    got = {(r.company_id, r.reminded): (r.bookings, r.no_shows) for r in reminders.reminder_effect(spark, folder).collect()}
+    assert got == want
