@@ -12,6 +12,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Coalesce shuffle partitions to the advisory size rather than keeping many tiny tasks.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
 }
 
 
