@@ -112,7 +112,7 @@ def no_show_risk_model(bookings: DataFrame, cutoff: dt.date = dt.date(2025, 1, 1
         stages=[
             OneHotEncoder(inputCols=["weekday", "hour"], outputCols=["weekday_vec", "hour_vec"], handleInvalid="keep"),
             VectorAssembler(inputCols=NUMERIC_FEATURES + ["weekday_vec", "hour_vec"], outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.001),
         ]
     )
     model = pipeline.fit(train)
