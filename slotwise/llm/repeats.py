@@ -21,7 +21,7 @@ from slotwise.llm.suffixes import hash_sums, stretch
 from slotwise.llm.tables import written
 from slotwise.llm.words import Texts, blocks, windows_inside
 
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 
 # From contexts end to end, their bounds, how often each occurs and the least document with it: the
 # windows (by first unit) that repeat, and the least document that has each.
