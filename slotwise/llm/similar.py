@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotwise.llm.tables import keyed, read_documents, written
@@ -24,6 +24,7 @@ SHINGLE_WORDS = 5
 FREQUENCY_BITS = 16
 BITMAP_WORDS = 16
 TILE = 512
+SMALL_GROUP = 48
 _LOW = np.uint64(16)
 
 
@@ -58,25 +59,43 @@ def _set_ids(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mixed(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
+def _bitmaps(shingles: np.ndarray, first: np.ndarray, widths: np.ndarray) -> pa.ListArray:
+    """Bits of each set, each telling whether an odd number of its shingles fall there.
+
+    Widths are powers of two from 64 bits, so the halves of a bitmap, combined by exclusive or,
+    are the bitmap of half the width.
+    """
+    ends = np.concatenate(([0], np.cumsum(widths)))
+    of = np.repeat(np.arange(len(widths)), np.diff(first))
+    place = ends[of] + (mixed(shingles).view(np.int64) & (widths[of] - 1))
+    odd = (np.bincount(place, minlength=int(ends[-1])) & 1).astype(bool)
+    return pa.ListArray.from_arrays((ends // 64).astype(np.int32), np.packbits(odd).view(np.int64))
+
+
 def _describe(docs: DataFrame) -> DataFrame:
-    """A row per document with its set's size and identity, and rows that count shingles by bucket."""
+    """A row per document with its set's size, identity and bitmaps, and rows that count shingles by bucket.
+
+    ``bitmap`` has the same width for all sets and ``bits`` at least a bit for each shingle.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << FREQUENCY_BITS, np.int64)
         for texts in blocks(batches):
             shingles, first = shingle_sets(texts)
             counts += np.bincount(_bucket(shingles), minlength=len(counts))
-            empty = pa.nulls(len(texts.rows), pa.int32())
-            columns = [texts.rows.column("key"), texts.rows.column("doc_id"), np.diff(first), _set_ids(shingles, first), empty]
+            sizes, empty = np.diff(first), pa.nulls(len(texts.rows), pa.int32())
+            small = np.full(len(sizes), BITMAP_WORDS * 64)
+            wide = np.maximum(small, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+            columns = [texts.rows.column("key"), texts.rows.column("doc_id"), sizes, _set_ids(shingles, first), *(_bitmaps(shingles, first, w) for w in (small, wide)), empty]
             yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], _DESCRIBED)
         used = np.flatnonzero(counts)
         none = pa.nulls(len(used), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, pa.array(counts[used]), none, pa.array(used.astype(np.int32))], _DESCRIBED)
+        yield pa.RecordBatch.from_arrays([none, none, pa.array(counts[used]), none, *[pa.nulls(len(used), pa.list_(pa.int64()))] * 2, pa.array(used.astype(np.int32))], _DESCRIBED)
 
-    return docs.mapInArrow(run, "key long, doc_id long, n long, set_id long, bucket int")
+    return docs.mapInArrow(run, "key long, doc_id long, n long, set_id long, bitmap array<long>, bits array<long>, bucket int")
 
 
-_DESCRIBED = ["key", "doc_id", "n", "set_id", "bucket"]
+_DESCRIBED = ["key", "doc_id", "n", "set_id", "bitmap", "bits", "bucket"]
 
 
 def _frequencies(described: DataFrame) -> np.ndarray:
@@ -90,7 +109,7 @@ def _frequencies(described: DataFrame) -> np.ndarray:
 
 
 def _rare_shingles(docs: DataFrame, steps: np.ndarray) -> DataFrame:
-    """The rarest quarter of each set's shingles and one more: ``shingle``, ``set_id``, ``n``.
+    """The rarest quarter of each set's shingles and one more: ``shingle`` and ``set_id``.
 
     Sets that overlap by three quarters have one of these in common, as all sets rank shingles
     alike. A task lists a set once, however many copies it reads.
@@ -108,31 +127,25 @@ def _rare_shingles(docs: DataFrame, steps: np.ndarray) -> DataFrame:
             place = np.arange(len(of)) - np.repeat(first[:-1], sizes)
             pick = (place < listed[of]) & new[of]
             of = of[pick]
-            columns = [shingles[order[pick]].view(np.int64), ids[of], sizes[of].astype(np.int32)]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["shingle", "set_id", "n"])
+            columns = [shingles[order[pick]].view(np.int64), ids[of]]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["shingle", "set_id"])
 
-    return docs.mapInArrow(run, "shingle long, set_id long, n int")
+    return docs.mapInArrow(run, "shingle long, set_id long")
 
 
 def _arrays(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Sorted shingles and bitmap of each wanted set, from one document that has it."""
+    """Sorted shingles of each wanted set, from one document that has it."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in blocks(batches):
             shingles, first = shingle_sets(texts)
-            of = np.repeat(np.arange(len(first) - 1), np.diff(first))
-            bits = np.zeros((len(first) - 1, BITMAP_WORDS * 64), bool)
-            bits[of, (mixed(shingles) % np.uint64(BITMAP_WORDS * 64)).astype(np.int64)] = True
-            packed = np.packbits(bits, axis=1)
-            columns = [
-                pa.array(_set_ids(shingles, first)),
-                pa.array(np.diff(first).astype(np.int32)),
-                pa.array([row.tobytes() for row in packed], pa.binary()),
-                pa.array([shingles[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary()),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["set_id", "n", "bitmap", "shingles"])
+            packed = shingles.view(np.uint8).reshape(-1, 8)[:, :6]  # 48 bits each
+            cut = [packed[a:b].tobytes() for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(_set_ids(shingles, first)), pa.array(cut, pa.binary())], ["set_id", "shingles"])
 
-    return docs.join(wanted.select("key"), "key").select("text").mapInArrow(run, "set_id long, n int, bitmap binary, shingles binary")
+    # The keys are written first, so Spark knows their size and moves the texts only if it must.
+    found = docs.join(written(wanted.select("key"), "keys"), "key").select("text")
+    return written(found.mapInArrow(run, "set_id long, shingles binary"), "arrays").dropDuplicates(["set_id"])
 
 
 def alike(n: np.ndarray, m: np.ndarray, shared: np.ndarray) -> np.ndarray:
@@ -140,7 +153,20 @@ def alike(n: np.ndarray, m: np.ndarray, shared: np.ndarray) -> np.ndarray:
     return 100 * shared >= 75 * (n + m - shared)
 
 
-def _overlapping(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _promising(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Of pairs of sets ``a`` and ``b``, those whose sizes and bitmaps leave room for enough overlap."""
+    side = lambda c, n, bits: sets.select(F.col("set_id").alias(c), F.col("n").alias(n), F.col("bits").alias(bits))
+    found = pairs.join(side("a", "n", "x"), "a").join(side("b", "m", "y"), "b").where("4 * n >= 3 * m AND 4 * m >= 3 * n")
+    # Sets this close in size differ in width by a factor of two at most; the wider bitmap is folded.
+    width = F.least(F.size("x"), F.size("y"))
+    folded = lambda bits, i: F.get(bits, i).bitwiseXOR(F.coalesce(F.get(bits, i + width), F.lit(0)))
+    differ = F.transform(F.sequence(F.lit(0), width - 1), lambda i: F.bit_count(folded("x", i).bitwiseXOR(folded("y", i))))
+    apart = F.aggregate(differ, F.lit(0), lambda total, k: total + k)
+    most = F.least(F.col("n"), F.col("m"), F.floor((F.col("n") + F.col("m") - apart) / 2))
+    return found.where(100 * most >= 75 * (F.col("n") + F.col("m") - most)).select("a", "b")
+
+
+def _overlapping(docs: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Of candidate pairs of sets ``a`` and ``b``, those whose overlap suffices, counted exactly."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,13 +174,19 @@ def _overlapping(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             left, right = batch.column("left"), batch.column("right")
             good = []
             for i in range(len(batch)):
-                x, y = (np.frombuffer(c[i].as_buffer(), np.uint64) for c in (left, right))
-                both = np.sort(np.concatenate((x, y)))
-                good.append(bool(alike(len(x), len(y), np.count_nonzero(both[1:] == both[:-1]))))
+                n, m = (len(c[i].as_buffer()) // 6 for c in (left, right))
+                both = np.zeros((n + m, 8), np.uint8)
+                both[:n, :6], both[n:, :6] = (np.frombuffer(c[i].as_buffer(), np.uint8).reshape(-1, 6) for c in (left, right))
+                both = np.sort(both.view(np.uint64).ravel())
+                good.append(bool(alike(n, m, np.count_nonzero(both[1:] == both[:-1]))))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    side = lambda c, name: sets.select(F.col("set_id").alias(c), F.col("shingles").alias(name))
-    return pairs.join(side("b", "right"), "b").join(side("a", "left"), "a").mapInArrow(run, "a long, b long")
+    pairs = written(pairs, "pairs")
+    used = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    arrays = _arrays(docs, sets.join(used, "set_id"))
+    side = lambda c, name: arrays.select(F.col("set_id").alias(c), F.col("shingles").alias(name))
+    found = pairs.join(side("b", "right"), "b").join(side("a", "left"), "a").select("a", "b", "left", "right")
+    return written(found.mapInArrow(run, "a long, b long"), "links")
 
 
 def tile_pairs(n: np.ndarray, bitmap: np.ndarray, component: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -179,6 +211,20 @@ def tile_pairs(n: np.ndarray, bitmap: np.ndarray, component: np.ndarray) -> Iter
             yield x[x < y], y[x < y]
 
 
+def near_pairs(shingle: np.ndarray, n: np.ndarray, bitmap: np.ndarray, component: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """As ``tile_pairs``, for many small groups at once: rows of one shingle stand together."""
+    for step in range(1, SMALL_GROUP):
+        x = np.flatnonzero((shingle[step:] == shingle[:-step]) & (4 * n[:-step] >= 3 * n[step:]) & (component[step:] != component[:-step]))
+        if not len(x):
+            if step >= len(shingle) or not (shingle[step:] == shingle[:-step]).any():
+                break
+            continue
+        y = x + step
+        apart = np.bitwise_count(bitmap[x] ^ bitmap[y]).sum(1, dtype=np.int64)
+        good = alike(n[x], n[y], np.minimum(np.minimum(n[x], n[y]), (n[x] + n[y] - apart) // 2))
+        yield x[good], y[good]
+
+
 def _candidates(listed: DataFrame) -> DataFrame:
     """Pairs that pass the bitmaps, from sets listed under their rare shingles."""
 
@@ -187,11 +233,15 @@ def _candidates(listed: DataFrame) -> DataFrame:
 
         def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
             shingle, n, ids, component = (rows.column(c).to_numpy() for c in ("shingle", "n", "set_id", "component"))
-            bitmap = np.frombuffer(b"".join(rows.column("bitmap").to_pylist()), np.uint64).reshape(-1, BITMAP_WORDS)
+            bitmap = rows.column("bitmap").combine_chunks().flatten().to_numpy().reshape(-1, BITMAP_WORDS).view(np.uint64)
             edges = np.flatnonzero(np.concatenate(([True], shingle[1:] != shingle[:-1], [True])))
-            for a, b in zip(edges.tolist(), edges[1:].tolist()):
-                for x, y in tile_pairs(n[a:b].astype(np.int64), bitmap[a:b], component[a:b]):
-                    x, y = ids[a:b][x], ids[a:b][y]
+            size = np.diff(edges)
+            small = np.flatnonzero(np.repeat(size <= SMALL_GROUP, size))
+            found = [(ids[small][x], ids[small][y]) for x, y in near_pairs(shingle[small], n[small], bitmap[small], component[small])]
+            for a, b in zip(edges[:-1][size > SMALL_GROUP].tolist(), edges[1:][size > SMALL_GROUP].tolist()):
+                found += [(ids[a:b][x], ids[a:b][y]) for x, y in tile_pairs(n[a:b], bitmap[a:b], component[a:b])]
+            for x, y in found:
+                if len(x):
                     yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
 
         for batch in batches:
@@ -220,28 +270,29 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     docs = keyed(docs)
     described = written(_describe(docs), "described")
-    rows = described.where("bucket IS NULL")
-    sets = rows.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("least_id"), F.min("key").alias("key"))
-    listed = written(_rare_shingles(docs, _frequencies(described)), "listed")
-
-    # First each set meets the same few heads, which joins large families at little cost.
-    rank = F.xxhash64("set_id")
-    heads = listed.groupBy("shingle").agg(F.min(F.struct(rank.alias("rank"), "set_id", "n")).alias("head"), F.max(rank).alias("last"))
-    heads = written(heads.where("last > head.rank").select("shingle", F.col("head.set_id").alias("head"), F.col("head.n").alias("m")), "heads")
-    shared = written(listed.join(heads, "shingle"), "shared")
-    arrays = written(_arrays(docs, sets.join(shared.select("set_id").distinct(), "set_id")), "arrays").dropDuplicates(["set_id"])
-    first = shared.where("set_id <> head AND 4 * n >= 3 * m AND 4 * m >= 3 * n").select(
-        F.least("set_id", "head").alias("a"), F.greatest("set_id", "head").alias("b")
-    )
-    links = written(_overlapping(first.distinct(), arrays), "links")
+    rows = described.where("bucket IS NULL").drop("bitmap", "bits")
+    one = F.min(F.struct("key", "n", "bitmap", "bits"))
+    sets = described.where("n > 0 AND bucket IS NULL").groupBy("set_id").agg(F.min("doc_id").alias("least_id"), one.alias("one"))
+    sets = written(sets.select("set_id", "least_id", "one.*"), "sets")
+    # A set lists a hundred shingles or more, so even one that a third of all sets list has few of the rows.
+    listed = _rare_shingles(docs, _frequencies(described)).withColumn("sets", F.count("*").over(Window.partitionBy("shingle")))
+    shared = written(listed.where("sets > 1").drop("sets"), "shared")
+
+    # First each set meets one head that its whole family tends to share, which joins large families
+    # with as many pairs as they have members.
+    heads = shared.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("set_id"), "set_id")).alias("head"))
+    met = shared.join(written(heads.select("shingle", F.col("head.set_id").alias("head")), "heads"), "shingle").where("set_id <> head")
+    met = met.groupBy("set_id").agg(F.min(F.struct(F.xxhash64("head"), "head")).alias("best")).withColumn("head", F.col("best.head"))
+    pairs = met.select(F.least("set_id", "head").alias("a"), F.greatest("set_id", "head").alias("b")).distinct()
+    links = _overlapping(docs, _promising(pairs, sets), sets)
 
     # Then all sets that share a rare shingle but aren't linked yet are compared.
     joined = connected_components(links).select(F.col("node").alias("set_id"), "component")
-    open_ = shared.select("shingle", "set_id").join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    open_ = shared.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     open_ = written(open_, "open")
-    mixed_ = open_.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = open_.join(mixed_.select("shingle"), "shingle").join(arrays.select("set_id", "n", "bitmap"), "set_id")
-    more = written(_overlapping(_candidates(rest), arrays), "links")
+    several = open_.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rest = open_.join(several.select("shingle"), "shingle").join(sets.select("set_id", "n", "bitmap"), "set_id")
+    more = _overlapping(docs, _promising(_candidates(rest), sets), sets)
 
     groups = connected_components(links.unionByName(more)).select(F.col("node").alias("set_id"), "component")
     named = sets.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
