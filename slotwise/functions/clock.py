@@ -17,7 +17,7 @@ MINUTES_PER_DAY = 1440
 
 
 # H:MM or HH:MM with hour 0-23 and minute 00-59, nothing else (no spaces, no seconds).
-HHMM_PATTERN = "^([01]?[0-9]|2[0-3]):[0-5][0-9]$"
+HHMM_PATTERN = "^([01]?[0-9]|2[0-3]):[0-5][0-9]\\z"
 
 
 def parse_hhmm(text: Column) -> Column:
@@ -66,7 +66,7 @@ def format_hhmm(minutes: Column) -> Column:
 
 def parse_iso_date(text: Column) -> Column:
     """The date for real calendar dates written exactly ``YYYY-MM-DD`` (years 0001-9999), else NULL."""
-    shaped = text.rlike("^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    shaped = text.rlike("^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\\z")
     return F.when(shaped, text.try_cast("date"))
 
 

@@ -459,7 +459,7 @@ def reconcile_payments(sessions: DataFrame, company_ids: DataFrame) -> DataFrame
     unique = sessions.dropDuplicates(["session_id"])
     ref = F.get_json_object(F.col("metadata"), "$.company_id")
     stripped = text.strip_ws(ref)
-    ref_id = F.when(stripped.rlike("^[+-]?[0-9]+$"), stripped.try_cast("long"))
+    ref_id = F.when(stripped.rlike("^[+-]?[0-9]+\\z"), stripped.try_cast("long"))
     typed = unique.select("session_id", "payment_status", ref.alias("_ref"), ref_id.alias("ref_id"))
     bad_ref = F.col("_ref").isNotNull() & (F.col("_ref") != "") & F.col("ref_id").isNull()
     verdict = (F.col("payment_status") == "paid") & ~bad_ref

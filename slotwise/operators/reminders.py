@@ -17,15 +17,17 @@ from slotwise.operators.tenants import DEFAULT_REMINDER_SETTINGS
 CHANNELS = ["sms", "whatsapp", "email"]
 
 
-def reminder_schedule(bookings: DataFrame, resolved_settings: DataFrame) -> DataFrame:
-    """Due time per scheduled booking, reminder and enabled channel of active settings.
+def reminder_schedule(
+    bookings: DataFrame, resolved_settings: DataFrame, statuses: tuple[str, ...] = ("scheduled",)
+) -> DataFrame:
+    """Due time per booking with one of the ``statuses``, reminder and enabled channel of active settings.
 
     ``bookings`` is typed (see ``ingest.type_bookings``); ``resolved_settings`` comes from
     ``tenants.resolve_reminder_settings``. Rows due after the booking start are dropped.
     """
     active = resolved_settings.filter(F.col("active"))
     booked = bookings.filter(
-        (F.col("status") == "scheduled") & F.col("date").isNotNull() & F.col("start_min").isNotNull()
+        F.col("status").isin(*statuses) & F.col("date").isNotNull() & F.col("start_min").isNotNull()
     ).select(F.col("id").alias("booking_id"), "company_id", "date", "start_min", "customer")
     joined = booked.join(active, "company_id", "inner")
     rem1_at = clock.at_minute(

@@ -192,7 +192,7 @@ def resolve_company_refs(refs: DataFrame, companies: DataFrame) -> DataFrame:
         F.min("id").alias("_slug_id")
     )
     ids = companies.select(F.col("id").alias("_id_id"))
-    digits = F.col("ref").rlike("^[0-9]+$")
+    digits = F.col("ref").rlike("^[0-9]+\\z")
     keyed = refs.select("ref").withColumn(
         "_as_id", F.when(digits, F.col("ref").try_cast("long"))
     )

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotwise.operators import reminders, tenants
 from slotwise.plans.context import Tables, save
 
-def _schedule(t: Tables) -> DataFrame:
+
+def _schedule(t: Tables, statuses: tuple[str, ...] = ("scheduled",)) -> DataFrame:
     settings = tenants.resolve_reminder_settings(t.raw("companies"), t.reminder_settings())
-    return reminders.reminder_schedule(t.bookings_typed(), settings)
+    return reminders.reminder_schedule(t.bookings_typed(), settings, statuses)
 
 
 def reminder_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,9 +46,13 @@ def reminder_outbox(
 
 
 def reminder_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per company: no-show rate of appointments with and without a sendable reminder."""
+    """Per company: no-show rate of past appointments with and without a sendable reminder.
+
+    Past appointments get the reminders that today's settings and credit would have given them,
+    earliest first. Their texts don't matter, so none are written.
+    """
     t = Tables(spark, tables_dir)
-    messages = reminders.render_reminder_messages(_schedule(t), t.raw("companies"))
+    messages = _schedule(t, ("completed", "no_show")).withColumn("message", F.lit(None).cast("string"))
     balances = tenants.usage_summary(t.raw("companies"), t.message_balances())
     outbox = reminders.reminder_outbox(messages, balances)
     return reminders.reminder_effect(outbox, t.raw("bookings"))
