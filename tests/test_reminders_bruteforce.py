@@ -7,7 +7,9 @@ import re
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from slotwise.operators import reminders as operators
 from slotwise.operators.tenants import DEFAULT_REMINDER_SETTINGS
 from slotwise.plans import reminders
 from tests.conftest import data_dir
@@ -103,15 +105,29 @@ def test_outbox_spends_credit_like_python(spark):
     assert got == expected
 
 
-def test_reminder_effect_counts_outcomes(spark):
-    folder = data_dir("sf0.01")
-    sendable = {o.booking_id for o in reminders.reminder_outbox(spark, folder).collect() if o.sendable}
-    want = {}
-    for b in pq.read_table(f"{folder}/bookings.parquet").to_pylist():
-        if b["status"] not in ("completed", "no_show"):
-            continue
-        key = (b["company_id"], b["id"] in sendable)
-        n, missed = want.get(key, (0, 0))
-        want[key] = (n + 1, missed + (b["status"] == "no_show"))
-    got = {(r.company_id, r.reminded): (r.bookings, r.no_shows) for r in reminders.reminder_effect(spark, folder).collect()}
-    assert got == want
+def test_reminder_effect_compares_reminded_with_unreminded(spark):
+    """Made-up past appointments of one company whose credit covers the first two text messages."""
+    day = dt.date(2024, 3, 4)
+    past = [(1, "completed"), (2, "no_show"), (3, "no_show"), (4, "no_show"), (5, "completed"), (6, "scheduled")]
+    bookings = spark.createDataFrame(
+        [(i, 1, day + dt.timedelta(days=i), 600, "A", status) for i, status in past],
+        "id long, company_id long, date date, start_min int, customer string, status string",
+    )
+    flags = ", ".join(f"rem{r}_{c} boolean, rem{r}_message_{c} string" for r in (1, 2) for c in ("sms", "whatsapp", "email"))
+    off = [False, None] * 5
+    settings = spark.createDataFrame(
+        [(1, True, 1, "09:00", 60, True, None, *off)],
+        f"company_id long, active boolean, rem1_days_before long, rem1_time string, rem2_minutes_before long, {flags}",
+    )
+    balances = spark.createDataFrame([(1, 2, 0, 0, 0)], "company_id long, sms_credits long, whatsapp_credits long, email_limit long, email_used long")
+    schedule = operators.reminder_schedule(bookings, settings, ("completed", "no_show")).withColumn("message", F.lit(None).cast("string"))
+    effect = operators.reminder_effect(operators.reminder_outbox(schedule, balances), bookings)
+    got = {r.reminded: (r.bookings, r.no_shows, round(r.no_show_rate, 3)) for r in effect.collect()}
+    assert got == {True: (2, 1, 0.5), False: (3, 2, 0.667)}
+
+
+def test_reminder_effect_has_reminded_appointments(spark):
+    rows = reminders.reminder_effect(spark, data_dir("sf0.01")).collect()
+    assert {r.reminded for r in rows} == {True, False}
+    outcomes = [b for b in pq.read_table(f"{data_dir('sf0.01')}/bookings.parquet").to_pylist() if b["status"] in ("completed", "no_show")]
+    assert sum(r.bookings for r in rows) == len(outcomes)
