@@ -275,18 +275,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = described.where("n > 0 AND bucket IS NULL").groupBy("set_id").agg(F.min("doc_id").alias("least_id"), one.alias("one"))
     sets = written(sets.select("set_id", "least_id", "one.*"), "sets")
     # A set lists a hundred shingles or more, so even one that a third of all sets list has few of the rows.
-    listed = _rare_shingles(docs, _frequencies(described)).withColumn("sets", F.count("*").over(Window.partitionBy("shingle")))
+    together = Window.partitionBy("shingle")
+    head = F.min(F.struct(F.xxhash64("set_id"), "set_id")).over(together)["set_id"]
+    listed = _rare_shingles(docs, _frequencies(described)).select("*", F.count("*").over(together).alias("sets"), head.alias("head"))
     shared = written(listed.where("sets > 1").drop("sets"), "shared")
 
     # First each set meets the same few heads, which joins large families at little cost.
-    heads = shared.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("set_id"), "set_id")).alias("head"))
-    met = shared.join(written(heads.select("shingle", F.col("head.set_id").alias("head")), "heads"), "shingle").where("set_id <> head")
+    met = shared.where("set_id <> head")
     pairs = met.select(F.least("set_id", "head").alias("a"), F.greatest("set_id", "head").alias("b")).distinct()
     links = _overlapping(docs, _promising(pairs, sets), sets)
 
     # Then all sets that share a rare shingle but aren't linked yet are compared.
     joined = connected_components(links).select(F.col("node").alias("set_id"), "component")
-    open_ = shared.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    open_ = shared.drop("head").join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     open_ = written(open_, "open")
     several = open_.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     rest = open_.join(several.select("shingle"), "shingle").join(sets.select("set_id", "n", "bitmap"), "set_id")
