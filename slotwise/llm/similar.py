@@ -225,8 +225,24 @@ def near_pairs(shingle: np.ndarray, n: np.ndarray, bitmap: np.ndarray, component
         yield x[good], y[good]
 
 
-def _candidates(listed: DataFrame) -> DataFrame:
-    """Pairs that pass the bitmaps, from sets listed under their rare shingles."""
+def closest(pairs: Iterable[tuple[np.ndarray, np.ndarray]], n: np.ndarray, bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows that are in any of the pairs, each with the partner whose bitmap differs least for their sizes."""
+    none = np.iinfo(np.int64).max
+    best = np.full(len(n), none)
+    for x, y in pairs:
+        apart = np.bitwise_count(bitmap[x] ^ bitmap[y]).sum(1, dtype=np.int64)
+        rank = ((apart << 20) // (n[x] + n[y])) << 32
+        np.minimum.at(best, x, rank | y)
+        np.minimum.at(best, y, rank | x)
+    rows = np.flatnonzero(best < none)
+    return rows, best[rows] & ((1 << 32) - 1)
+
+
+def _candidates(listed: DataFrame, nearest: bool = False) -> DataFrame:
+    """Pairs that pass the bitmaps, from sets listed under their rare shingles.
+
+    With ``nearest``, a set meets only the most similar one under each shingle.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -237,12 +253,14 @@ def _candidates(listed: DataFrame) -> DataFrame:
             edges = np.flatnonzero(np.concatenate(([True], shingle[1:] != shingle[:-1], [True])))
             size = np.diff(edges)
             small = np.flatnonzero(np.repeat(size <= SMALL_GROUP, size))
-            found = [(ids[small][x], ids[small][y]) for x, y in near_pairs(shingle[small], n[small], bitmap[small], component[small])]
+            groups = [(small, near_pairs(shingle[small], n[small], bitmap[small], component[small]))]
             for a, b in zip(edges[:-1][size > SMALL_GROUP].tolist(), edges[1:][size > SMALL_GROUP].tolist()):
-                found += [(ids[a:b][x], ids[a:b][y]) for x, y in tile_pairs(n[a:b], bitmap[a:b], component[a:b])]
-            for x, y in found:
-                if len(x):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
+                groups.append((slice(a, b), tile_pairs(n[a:b], bitmap[a:b], component[a:b])))
+            for rows_of, pairs in groups:
+                for x, y in [closest(pairs, n[rows_of], bitmap[rows_of])] if nearest else pairs:
+                    x, y = ids[rows_of][x], ids[rows_of][y]
+                    if len(x):
+                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
 
         for batch in batches:
             held.append(batch)
@@ -260,6 +278,16 @@ def _candidates(listed: DataFrame) -> DataFrame:
     return ordered.mapInArrow(run, "a long, b long").distinct()
 
 
+def _unlinked(shared: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
+    """Rows of shared shingles whose sets aren't all linked with each other yet."""
+    joined = connected_components(links).select(F.col("node").alias("set_id"), "component")
+    open_ = shared.select("shingle", "set_id").join(joined, "set_id", "left")
+    open_ = written(open_.withColumn("component", F.coalesce("component", "set_id")), "open")
+    several = open_.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    several = several.where("low < high").select("shingle")
+    return open_.join(several, "shingle").join(sets.select("set_id", "n", "bitmap"), "set_id")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Groups of documents linked, directly or through others, by an overlap of at least 0.75.
 
@@ -278,20 +306,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     together = Window.partitionBy("shingle")
     head = F.min(F.struct(F.xxhash64("set_id"), "set_id")).over(together)["set_id"]
     listed = _rare_shingles(docs, _frequencies(described)).select("*", F.count("*").over(together).alias("sets"), head.alias("head"))
-    shared = written(listed.where("sets > 1").drop("sets"), "shared")
+    shared = written(listed.where("sets > 1"), "shared")
 
     # First each set meets the same few heads, which joins large families at little cost.
     met = shared.where("set_id <> head")
     pairs = met.select(F.least("set_id", "head").alias("a"), F.greatest("set_id", "head").alias("b")).distinct()
     links = _overlapping(docs, _promising(pairs, sets), sets)
 
-    # Then all sets that share a rare shingle but aren't linked yet are compared.
-    joined = connected_components(links).select(F.col("node").alias("set_id"), "component")
-    open_ = shared.drop("head").join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    open_ = written(open_, "open")
-    several = open_.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = open_.join(several.select("shingle"), "shingle").join(sets.select("set_id", "n", "bitmap"), "set_id")
-    more = _overlapping(docs, _promising(_candidates(rest), sets), sets)
+    # Under common shingles, each set then meets the most similar one that it isn't linked with, so
+    # that a dense family is joined by few pairs.
+    dense = _candidates(_unlinked(shared.where(F.col("sets") > SMALL_GROUP), links, sets), nearest=True)
+    links = links.unionByName(_overlapping(docs, _promising(dense, sets), sets))
+
+    # At last all sets that share a rare shingle but aren't linked yet are compared.
+    more = _overlapping(docs, _promising(_candidates(_unlinked(shared, links, sets)), sets), sets)
 
     groups = connected_components(links.unionByName(more)).select(F.col("node").alias("set_id"), "component")
     named = sets.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
