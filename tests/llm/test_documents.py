@@ -64,22 +64,41 @@ def test_exact_copies_keep_the_latest(docs, texts, block):
         assert tuple(found[i])[1:5] == expected
 
 
-def test_near_duplicates_equal_all_pairs(docs, texts):
+def near_groups(texts: dict[int, str]) -> dict[int, tuple[int, int]]:
+    """Set size and group of every text, by comparing all pairs."""
     lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
     sets = {}
     for i, text in texts.items():
         words = WORD.findall(text.translate(lower))
         sets[i] = {tuple(words[k : k + 5]) for k in range(max(len(words) - 4, 1))} if words else set()
-    component = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                    component[a] = component[b] = min(component[a], component[b])
-        if all(component[component[a]] == component[a] for a in sets):
-            break
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    component, before = {i: i for i in sets}, None
+    while component != before:
+        before = dict(component)
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    return {i: (len(sets[i]), component[i]) for i in sets}
+
+
+def test_near_duplicates_equal_all_pairs(docs, texts):
     found = by_id(similar.near_duplicates(docs))
-    assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == {i: (len(sets[i]), component[i]) for i in sets}
+    assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == near_groups(texts)
+
+
+def test_near_duplicates_in_a_dense_family(spark):
+    """Many made-up versions of one text, some linked only through others or not at all."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(120)]
+    texts = {}
+    for i in range(150):
+        words = list(base)
+        for place in rng.sample(range(120), rng.randint(2, 5)):
+            words[place] = f"v{rng.randrange(10**6)}"
+        texts[i] = " ".join(words)
+    expected = near_groups(texts)
+    assert 1 < len({component for _, component in expected.values()}) < 150
+    found = by_id(similar.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
+    assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == expected
 
 
 def test_repeated_bytes_are_removed(docs, texts):
