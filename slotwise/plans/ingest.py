@@ -15,8 +15,10 @@ def ingest_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_services(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed services with prices in exact cents."""
-    return save(ingest.ingest_services(Tables(spark, tables_dir).raw("services")).rows, "ingest_services")
+    """Typed services with prices in exact cents; prices that do not fit are reported."""
+    result = ingest.ingest_services(Tables(spark, tables_dir).raw("services"))
+    save(result.rejects, "ingest_services", "rejects")
+    return save(result.rows, "ingest_services")
 
 
 def ingest_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,8 +44,10 @@ def ingest_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_booking_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed booking item snapshots."""
-    return save(ingest.ingest_booking_items(Tables(spark, tables_dir).raw("booking_items")).rows, "ingest_booking_items")
+    """Typed booking item snapshots; prices that do not fit are reported."""
+    result = ingest.ingest_booking_items(Tables(spark, tables_dir).raw("booking_items"))
+    save(result.rejects, "ingest_booking_items", "rejects")
+    return save(result.rows, "ingest_booking_items")
 
 
 def ingest_credit_events(spark: SparkSession, tables_dir: str) -> DataFrame:

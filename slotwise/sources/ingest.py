@@ -1,7 +1,8 @@
 """Ingest jobs: raw exports to typed tables, with unreadable rows quarantined.
 
 Each job returns an :class:`Ingested` pair. ``rows`` holds the typed table and ``rejects`` one
-row per refused input row with its key and a reason, so nothing disappears silently.
+row per refused input row with its key and a reason, so nothing disappears silently. A row whose
+amount does not fit is kept without it, and listed in ``rejects`` too.
 """
 
 from __future__ import annotations
@@ -69,6 +70,11 @@ def ingest_companies(raw: DataFrame) -> Ingested:
     return Ingested(rows, empty)
 
 
+def _report_prices(typed: DataFrame) -> Ingested:
+    rejects = typed.where("_unfit").select("id", F.lit("bad_price").alias("reason"))
+    return Ingested(typed.drop("_unfit"), rejects)
+
+
 def ingest_services(raw: DataFrame) -> Ingested:
     """Typed services: price in exact cents, active flag as boolean; text byte for byte."""
     rows = raw.select(
@@ -80,9 +86,9 @@ def ingest_services(raw: DataFrame) -> Ingested:
         "category",
         "description",
         _flag(F.col("is_active")).alias("is_active"),
+        money.unfit(F.col("price")).alias("_unfit"),
     )
-    empty = rows.sparkSession.createDataFrame([], "id BIGINT, reason STRING")
-    return Ingested(rows, empty)
+    return _report_prices(rows)
 
 
 def ingest_availability(raw: DataFrame) -> Ingested:
@@ -109,8 +115,8 @@ def ingest_availability(raw: DataFrame) -> Ingested:
     return Ingested(rows, rejects)
 
 
-def type_bookings(raw: DataFrame) -> DataFrame:
-    """Every booking typed; a date or time that cannot be read becomes NULL."""
+def type_bookings(raw: DataFrame, *more: Column) -> DataFrame:
+    """Every booking typed; a date, time or amount that cannot be read becomes NULL."""
     return raw.select(
         "id",
         "company_id",
@@ -121,6 +127,7 @@ def type_bookings(raw: DataFrame) -> DataFrame:
         money.to_cents(F.col("total_price")).alias("total_price"),
         "status",
         clock.parse_instant(F.col("created_at")).alias("created_at"),
+        *more,
     ).withColumn("crosses_midnight", F.col("end_min") < F.col("start_min"))
 
 
@@ -132,15 +139,16 @@ def ingest_bookings(raw: DataFrame) -> Ingested:
     """
     checked = _first_reason(
         "id",
-        type_bookings(raw),
+        type_bookings(raw, money.unfit(F.col("total_price")).alias("_unfit")),
         [
             (F.col("date").isNull(), "bad_date"),
             (F.col("start_min").isNull(), "bad_start_time"),
             (F.col("end_min").isNull(), "bad_end_time"),
         ],
     )
-    rows, rejects = _split(checked, "id")
-    return Ingested(rows, rejects)
+    rejects = checked.where("_reason IS NOT NULL OR _unfit")
+    rejects = rejects.select("id", F.coalesce("_reason", F.lit("bad_total_price")).alias("reason"))
+    return Ingested(checked.where("_reason IS NULL").drop("_reason", "_unfit"), rejects)
 
 
 def ingest_booking_items(raw: DataFrame) -> Ingested:
@@ -152,9 +160,9 @@ def ingest_booking_items(raw: DataFrame) -> Ingested:
         "name",
         money.to_cents(F.col("price")).alias("price"),
         F.col("duration").cast("int").alias("duration"),
+        money.unfit(F.col("price")).alias("_unfit"),
     )
-    empty = rows.sparkSession.createDataFrame([], "id BIGINT, reason STRING")
-    return Ingested(rows, empty)
+    return _report_prices(rows)
 
 
 MESSAGE_CHANNELS = ["sms", "whatsapp", "email"]

@@ -66,6 +66,28 @@ def test_ingest_quarantines_and_round_trips(spark):
     assert again == typed
 
 
+def test_amounts_that_do_not_fit_are_reported(spark):
+    """The row stays without its amount; a missing amount is nothing to report."""
+    prices = [(1, 1e11), (2, float("nan")), (3, None), (4, 12.345), (5, -1e10), (6, 9999999999.0)]
+    bookings = spark.createDataFrame(
+        [(i, 1, "2024-01-01", "9:00\n" if i == 5 else "9:00", "10:00", p) for i, p in prices],
+        "id BIGINT, company_id BIGINT, date STRING, start_time STRING, end_time STRING, total_price DOUBLE",
+    ).selectExpr("*", "'x' AS customer", "'scheduled' AS status", "'' AS created_at")
+    typed = ingest_ops.ingest_bookings(bookings)
+    assert {r.id: r.reason for r in typed.rejects.collect()} == {1: "bad_total_price", 2: "bad_total_price", 5: "bad_start_time"}
+    assert {r.id: r.total_price and str(r.total_price) for r in typed.rows.collect()} == {1: None, 2: None, 3: None, 4: "12.35", 6: "9999999999.00"}
+
+    items = spark.createDataFrame(prices, "id BIGINT, price DOUBLE").selectExpr("*", "1L AS booking_id", "1L AS service_id", "'x' AS name", "5 AS duration")
+    typed = ingest_ops.ingest_booking_items(items)
+    assert {r.id: r.reason for r in typed.rejects.collect()} == {1: "bad_price", 2: "bad_price", 5: "bad_price"}
+    assert typed.rows.count() == 6
+
+    services = items.selectExpr("id", "price", "1L AS company_id", "name", "duration", "'' AS category", "'' AS description", "1L AS is_active")
+    typed = ingest_ops.ingest_services(services)
+    assert {r.id for r in typed.rejects.collect()} == {1, 2, 5}
+    assert typed.rows.count() == 6
+
+
 def test_constraint_violations(spark):
     folder = write_tables(spark, {
         "companies": [company(1, email="a@x", slug="s"), company(2, email="a@x", slug="s"), company(3, email=None)],
