@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotwise.llm.pieces import MODEL, piece_tokenizer, read_model
@@ -20,11 +20,19 @@ from slotwise.llm.words import SPACE, Texts, Words, blocks, covered, mixed, span
 
 WINDOW_WORDS = 5
 # Texts with fewer tokens say too little about the vocabulary to be judged by it.
-JUDGED_TOKENS = 256
-# A language's band: this many typical deviations around its median.
+JUDGED_TOKENS = 64
+# Bands end this many typical deviations from the median.
 BAND_WIDTH = 9.0
+ENTROPY_WIDTH = 5.0
+BYTES_WIDTH = 5.0
+# A few rare characters are no oddity, however seldom a language has any.
+LEAST_BYTES_SPREAD = 0.02
+# A length has bands of its own from this many texts of a language.
+BAND_TEXTS = 50
+# Limits where a language has too few texts for bands.
 MOST_BYTES = 0.25
 LEAST_ENTROPY = 0.45
+_BANDED = ("chars_per_token", "byte_share", "token_bits", "token_entropy")
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 
@@ -117,33 +125,65 @@ def measure_texts(docs: DataFrame, model: bytes) -> DataFrame:
     )
 
 
+def _quartiles(measured: DataFrame, *keys: str) -> DataFrame:
+    """Quartiles of each banded measure over the texts that pass the base rules, and their number."""
+    counted = ~F.col("base_failed") & (F.col("n_tokens") >= JUDGED_TOKENS)
+    quartiles = [F.percentile_approx(F.when(counted, F.col(c)), [0.25, 0.5, 0.75], 1000).alias(c) for c in _BANDED]
+    return measured.groupBy(*keys).agg(F.count_if(counted).alias("texts"), *quartiles)
+
+
 def language_bands(measured: DataFrame) -> DataFrame:
-    """Each language's usual characters per token: median and typical deviation over all texts."""
-    long = measured.where(F.col("n_tokens") >= JUDGED_TOKENS)
-    quartiles = F.percentile_approx("chars_per_token", [0.25, 0.5, 0.75], 1000)
-    return long.groupBy("lang").agg(quartiles.alias("q")).select(
-        F.col("lang").alias("band_lang"),
-        F.col("q")[1].alias("usual"),
-        # Half the distance between the quartiles, and never under 1 % of the median.
-        F.greatest((F.col("q")[2] - F.col("q")[0]) / 2, F.col("q")[1] * 0.01).alias("spread"),
+    """Usual measures of each language's texts by length: quartiles per ``band_lang`` and ``band_length``.
+
+    Lengths with few texts take the quartiles of the next shorter length that has enough. Where
+    there is none, ``mixed`` is set and those of the whole language serve, which are null but for
+    characters per token if it has too few texts as well.
+    """
+    shorter = Window.partitionBy("lang").orderBy("length")
+    own = F.last(F.when(F.col("texts") >= BAND_TEXTS, F.struct(*_BANDED)), ignorenulls=True).over(shorter)
+    lengths = _quartiles(measured, "lang", "length").select(F.col("lang").alias("band_lang"), F.col("length").alias("band_length"), own.alias("own"))
+    whole = _quartiles(measured, "lang")
+    enough = lambda c: F.col(c) if c == "chars_per_token" else F.when(F.col("texts") >= BAND_TEXTS, F.col(c))
+    return lengths.join(whole, F.col("band_lang").eqNullSafe(F.col("lang"))).select(
+        "band_lang",
+        "band_length",
+        F.col("own").isNull().alias("mixed"),
+        *(F.coalesce(F.col("own")[c], enough(c)).alias(f"usual_{c}") for c in _BANDED),
     )
 
 
+def _spread(quartiles: str, least: Column) -> Column:
+    """Typical deviation: half the distance between the quartiles, and never under the least."""
+    return F.greatest((F.col(quartiles)[2] - F.col(quartiles)[0]) / 2, least)
+
+
 def judge_texts(measured: DataFrame) -> DataFrame:
     """Add ``base_failed`` (too short or repetitive) and ``kept`` to measured texts.
 
     A text that passes is still rejected when its characters per token lie outside the band of
-    its language (texts without one form a band of their own), or when it falls back to single
-    bytes or repeats tokens too often.
+    its language and length (texts without a language form bands of their own), or when it falls
+    back to single bytes or repeats tokens more often than such texts do. High entropy is no
+    fault: texts in two languages have it.
     """
-    banded = measured.join(language_bands(measured), F.col("lang").eqNullSafe(F.col("band_lang")), "left")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    # Entropy in bits levels off in long texts, where its share of the highest possible keeps falling.
+    bits = F.col("token_entropy") * F.log2(F.greatest("n_tokens", F.lit(2)))
+    length = F.floor(F.log2(F.greatest("n_tokens", F.lit(1))))
+    measured = measured.withColumns({"base_failed": failed, "token_bits": bits, "length": length})
+    same = F.col("lang").eqNullSafe(F.col("band_lang")) & (F.col("length") == F.col("band_length"))
+    banded = measured.join(language_bands(measured), same, "left")
+    usual = lambda c: F.col(f"usual_{c}")[1]
+    banded = banded.withColumns({"usual": usual("chars_per_token"), "spread": _spread("usual_chars_per_token", usual("chars_per_token") * 0.01)})
+    most_bytes = usual("byte_share") + BYTES_WIDTH * _spread("usual_byte_share", F.lit(LEAST_BYTES_SPREAD))
+    low = lambda c: F.col(c) < usual(c) - ENTROPY_WIDTH * _spread(f"usual_{c}", usual(c) * 0.01)
+    # Among texts of all lengths, short ones are low in bits and long ones in their share; only repetition lowers both.
+    repeats = low("token_bits") & (~F.col("mixed") | low("token_entropy"))
     odd = (F.col("n_tokens") >= JUDGED_TOKENS) & (
         (F.abs(F.col("chars_per_token") - F.col("usual")) > BAND_WIDTH * F.col("spread"))
-        | (F.col("byte_share") > MOST_BYTES)
-        | (F.col("token_entropy") < LEAST_ENTROPY)
+        | (F.col("byte_share") > F.coalesce(most_bytes, F.lit(MOST_BYTES)))
+        | F.coalesce(repeats, F.col("token_entropy") < LEAST_ENTROPY)
     )
-    return banded.withColumn("base_failed", failed).withColumn("kept", ~failed & ~F.coalesce(odd, F.lit(False)))
+    return banded.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(odd, F.lit(False)))
 
 
 def quality_verdicts(docs: DataFrame, model: bytes) -> DataFrame:

@@ -202,6 +202,22 @@ def test_quality_measures(docs, texts):
         assert not (failed and found[i]["kept"])
 
 
+def test_quality_is_judged_against_texts_of_the_same_language_and_length(spark):
+    """Made-up prose in two languages, one of which the vocabulary lacks, and tables of its words."""
+    rng = random.Random(4)
+    letters = {"xx": "abdeilmnorstu", "yy": "ሀለሐመሠረሰሸቀበተኀነአ"}
+    rows = []
+    for lang, of in letters.items():
+        vocabulary = ["".join(rng.choice(of) for _ in range(rng.randint(2, 7))) for _ in range(3000)]
+        prose = lambda n: [rng.choice(vocabulary) for _ in range(n)]
+        rows += [(len(rows) + i, " ".join(prose(rng.randint(38, 200))), lang, True) for i in range(300)]
+        rows += [(len(rows) + i, " | ".join(prose(n)), lang, False) for i, n in enumerate((45, 60, 90, 150))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, good boolean")
+    found = by_id(quality.quality_verdicts(docs, pieces.read_model(pieces.MODEL)))
+    assert not any(row["base_failed"] for row in found.values())
+    assert [i for i, _, _, good in rows if found[i]["kept"] != good] == []
+
+
 def test_languages_are_told_apart_on_held_out_text(spark):
     """Two made-up languages with their own syllables."""
     rng = random.Random(1)
