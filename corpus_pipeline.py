@@ -34,8 +34,13 @@ def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    return _only(docs, near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """Keep one document of each group of near-duplicates: the smallest id, and one without only if none has any.
+
+    Texts without words belong to no group and all stay.
+    """
+    alone = F.when(F.col("component").isNull(), F.col("key"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))
+    return _only(docs, near_duplicates(docs).groupBy("component", alone.alias("alone")).agg(first.alias("first")).select("first.key"))
 
 
 def without_repeated_spans(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -292,7 +292,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """Groups of documents linked, directly or through others, by an overlap of at least 0.75.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` of the group), ``set_id``
-    (equal for equal sets) and ``key`` (see ``keyed``). A-Z count as a-z. A text without words, or null, is linked with nothing.
+    (equal for equal sets), ``key`` (see ``keyed``) and ``component``, which tells groups apart even
+    if they lack ids or share one; it is null for texts without words. A-Z count as a-z. A text without words, or null, is linked with nothing.
     One row per input row; rows without an id form groups like others, but never name one that has
     an id in it.
     """
@@ -325,12 +326,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     named = sets.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     named = written(named.select("set_id", "component", "least_id"), "named")
     least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    names = written(named.join(least, "component").select("set_id", "component_id"), "names")
+    names = written(named.join(least, "component").select("set_id", "component_id", "component"), "names")
     return rows.join(names, "set_id", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "set_id", "key"
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "set_id", "key", "component"
     )
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the group of near-duplicates it belongs to."""
-    return near_duplicates(read_documents(spark, tables_dir))
+    return near_duplicates(read_documents(spark, tables_dir)).drop("component")

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from slotwise.llm import bytespans, exact, language, packing, pieces, quality, similar, token_files, transcripts, wordspans
 from slotwise.llm.suffixes import suffix_array
 
@@ -101,6 +102,17 @@ def test_near_duplicates_in_a_dense_family(spark):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == expected
 
 
+def test_one_of_each_group_of_near_copies_stays(spark):
+    """Made-up near copies without ids, under one id, and with and without; other texts all stay."""
+    words = lambda group, change: " ".join([*(f"{group}{i}" for i in range(60)), change])
+    rows = [(None, words("a", c)) for c in "xyz"] + [(7, words("b", c)) for c in "xyz"] + [(None, words("c", "x")), (9, words("c", "y")), (8, words("c", "z"))]
+    rows += [(7, words("d", "x")), (None, words("e", "x")), (None, ""), (3, " "), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(row["doc_id"], (row["text"] or "").strip()[:1]) for row in corpus_pipeline.without_near_copies(spark, docs, "").collect()]
+    expected = [(None, "a"), (7, "b"), (8, "c"), (7, "d"), (None, "e"), (None, ""), (3, ""), (4, "")]
+    assert sorted(kept, key=str) == sorted(expected, key=str)
+
+
 def test_repeated_bytes_are_removed(docs, texts):
     count = defaultdict(int)
     data = {i: text.encode() for i, text in texts.items()}
