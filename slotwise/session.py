@@ -14,6 +14,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Coalesce shuffle partitions to the advisory size rather than keeping many tiny tasks.
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    # Python workers take wide rows, such as whole texts, in batches of bounded size.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
