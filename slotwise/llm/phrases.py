@@ -21,8 +21,8 @@ from slotwise.llm.tables import keyed, read_documents, written
 from slotwise.llm.words import LOWER, Texts, blocks
 from slotwise.operators.keys import assign_ids
 
-BLOCK_BYTES = 8 << 20
-FILTER_NGRAMS = 1 << 21
+BLOCK_BYTES = 4 << 20
+FILTER_NGRAMS = 1 << 19
 # Each segment of the merged filters counts about so many words of text.
 SEGMENT_WORDS = 1 << 22
 SCORE_SCALE = 1_000_000
