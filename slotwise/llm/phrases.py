@@ -22,7 +22,7 @@ from slotwise.llm.words import LOWER, Texts, blocks
 from slotwise.operators.keys import assign_ids
 
 BLOCK_BYTES = 4 << 20
-FILTER_NGRAMS = 1 << 19
+FILTER_NGRAMS = 1 << 20
 # Each segment of the merged filters counts about so many words of text.
 SEGMENT_WORDS = 1 << 22
 SCORE_SCALE = 1_000_000
@@ -145,7 +145,7 @@ def collocations(docs: DataFrame, least: int = 10, absorbed_percent: int = 50, t
     numbers = written(assign_ids(vocabulary.where(F.col("f") >= least), ["lang", "word"]), "numbers")
     total = sizes.agg(F.sum("n")).first()[0] or 0
     bits = max(6, (total // SEGMENT_WORDS).bit_length())
-    grams = written(_frequent(written(_filters(numbered, numbers, bits), "filters"), bits, least), "ngrams")
+    grams = written(_frequent(_filters(numbered, numbers, bits), bits, least), "ngrams")
 
     word = lambda place: numbers.select(F.col("id").alias(place), F.col("word").alias(f"{place}_word"), F.col("f").alias(f"{place}_f"))
     pairs = grams.where("third = 0").drop("third").join(word("second"), "second")
