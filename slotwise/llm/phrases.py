@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotwise.llm.quotients import SCHEMA as FILTER_SCHEMA
-from slotwise.llm.quotients import NgramCounts, read_segment
+from slotwise.llm.quotients import LEAST_BITS, NgramCounts, read_segment
 from slotwise.llm.tables import keyed, read_documents, written
 from slotwise.llm.words import LOWER, Texts, blocks
 from slotwise.operators.keys import assign_ids
@@ -144,7 +144,7 @@ def collocations(docs: DataFrame, least: int = 10, absorbed_percent: int = 50, t
     # A phrase is no more frequent than its rarest word, so rare words need no number.
     numbers = written(assign_ids(vocabulary.where(F.col("f") >= least), ["lang", "word"]), "numbers")
     total = sizes.agg(F.sum("n")).first()[0] or 0
-    bits = max(6, (total // SEGMENT_WORDS).bit_length())
+    bits = max(LEAST_BITS, (total // SEGMENT_WORDS).bit_length())
     grams = written(_frequent(_filters(numbered, numbers, bits), bits, least), "ngrams")
 
     word = lambda place: numbers.select(F.col("id").alias(place), F.col("word").alias(f"{place}_word"), F.col("f").alias(f"{place}_f"))

@@ -16,8 +16,9 @@ import pyarrow as pa
 from slotwise.llm.words import mixed
 
 SCHEMA = "segment long, sizes binary, remainders binary, thirds binary, counts binary, more binary"
-# Entries of a segment are told apart by this many bits of their place.
-PLACE_BITS = 8
+# Segments take this many leading bits or more, and their places the next ones, so that remainders fit in six bytes.
+LEAST_BITS = 6
+PLACE_BITS = 10
 _COLUMNS = ["segment", "sizes", "remainders", "thirds", "counts", "more"]
 _LARGE = 255
 
@@ -69,17 +70,18 @@ class NgramCounts:
     def segments(self, bits: int) -> pa.RecordBatch:
         """One row for each used value of the leading ``bits``, with compact columns.
 
-        ``sizes`` tells how many entries each place has. Counts take a byte, larger ones go on in ``more``.
+        ``sizes`` tells how many entries each place has. Third words are stored byte by byte, as their high
+        bytes are mostly 0. Counts take a byte, larger ones go on in ``more``.
         """
         place = self.high >> np.uint64(64 - bits - PLACE_BITS)
         segment = (place >> np.uint64(PLACE_BITS)).astype(np.int64)
         edges = np.flatnonzero(np.concatenate(([True], segment[1:] != segment[:-1], [True]))) if len(segment) else np.zeros(1, np.int64)
-        rest = self.high.view(np.uint8).reshape(-1, 8)[:, :7]
+        rest = self.high.view(np.uint8).reshape(-1, 8)[:, :6]
         rows = []
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
             sizes = np.bincount((place[a:b] & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64), minlength=1 << PLACE_BITS)
             count = self.count[a:b]
-            parts = sizes.astype(np.uint32), rest[a:b], self.third[a:b], np.minimum(count, _LARGE).astype(np.uint8), count[count >= _LARGE]
+            parts = sizes.astype(np.uint32), rest[a:b], self.third[a:b].view(np.uint8).reshape(-1, 4).T, np.minimum(count, _LARGE).astype(np.uint8), count[count >= _LARGE]
             rows.append((int(segment[a]), *(p.tobytes() for p in parts)))
         columns = list(zip(*rows)) or [()] * len(_COLUMNS)
         return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), *(pa.array(c, pa.binary()) for c in columns[1:])], _COLUMNS)
@@ -91,11 +93,12 @@ def read_segment(rows: pa.Table, bits: int) -> NgramCounts:
     for row in rows.to_pylist():
         sizes = np.frombuffer(row["sizes"], np.uint32)
         rest = np.zeros((int(sizes.sum()), 8), np.uint8)
-        rest[:, :7] = np.frombuffer(row["remainders"], np.uint8).reshape(-1, 7)
+        rest[:, :6] = np.frombuffer(row["remainders"], np.uint8).reshape(-1, 6)
         shift = np.uint64(64 - bits - PLACE_BITS)
         place = np.repeat(np.arange(1 << PLACE_BITS, dtype=np.uint64), sizes) | np.uint64(row["segment"] << PLACE_BITS)
         high = (rest.view(np.uint64).ravel() & ((np.uint64(1) << shift) - np.uint64(1))) | (place << shift)
         count = np.frombuffer(row["counts"], np.uint8).astype(np.int64)
         count[count == _LARGE] = np.frombuffer(row["more"], np.int64)
-        parts.append((high, np.frombuffer(row["thirds"], np.uint32), count))
+        third = np.frombuffer(row["thirds"], np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+        parts.append((high, third, count))
     return NgramCounts.merged(*map(np.concatenate, zip(*parts)))

@@ -76,7 +76,7 @@ def test_filters_lose_no_ngram_and_no_count():
     first[:5], second[:5] = (1 << 32) - 1, (1 << 32) - 1
     first[5:900] = second[5:900] = third[5:900] = 3
     plain = Counter(zip(first.tolist(), second.tolist(), third.tolist()))
-    for bits in (1, 6):
+    for bits in (6, 9):
         halves = [NgramCounts.of_words(*(x[part] for x in (first, second, third))).segments(bits) for part in (slice(0, 9000), slice(9000, None))]
         found = {}
         for segment in range(1 << bits):
