@@ -70,8 +70,9 @@ def _numbered(docs: DataFrame) -> DataFrame:
         block = TaskContext.get().partitionId() << 32
         for texts in blocks(batches, BLOCK_BYTES):
             sequence, language, word, count = numbered_words(texts)
+            planes = sequence.view(np.uint8).reshape(-1, 4).T  # high bytes are mostly 0 and compress well together
             one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-            columns = [pa.array([block]), pa.array([sequence.tobytes()], pa.binary()), *map(one, (language.cast(pa.string()), word.cast(pa.string()), pa.array(count)))]
+            columns = [pa.array([block]), pa.array([planes.tobytes()], pa.binary()), *map(one, (language.cast(pa.string()), word.cast(pa.string()), pa.array(count)))]
             yield pa.RecordBatch.from_arrays(columns, ["block", "sequence", "lang", "word", "count"])
             block += 1
 
@@ -91,7 +92,7 @@ def _filters(numbered: DataFrame, numbers: DataFrame, bits: int) -> DataFrame:
 
         for batch in batches:
             for sequence, known in zip(batch.column("sequence"), batch.column("known")):
-                local = np.frombuffer(sequence.as_buffer(), np.int32)
+                local = np.frombuffer(sequence.as_buffer(), np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
                 place, word = (known.values.field(i).to_numpy() for i in (0, 1))
                 ids = np.zeros(max(int(local.max(initial=0)), 0) + 1, np.int64)
                 ids[place + 1] = word
