@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.operators import billing, changes, keys
-from slotwise.plans.context import Tables, save
+from slotwise.operators import appointments, billing, changes, keys
+from slotwise.plans.context import Run, Tables, save
 
 
 def register_companies(signups: DataFrame) -> DataFrame:
@@ -68,24 +68,40 @@ def append_availability(
     return rows
 
 
+def _write_bookings(t: Tables, run: Run, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Create bookings from requests and write them with their items; the new bookings, and the rejects."""
+    created = changes.create_bookings(requests, t.company_ids(), keys.max_id(t.raw("bookings")), keys.max_id(t.raw("booking_items")))
+    rows = run.save(created.bookings, "bookings")
+    run.save(created.items, "booking_items")
+    return rows, created.rejects
+
+
 def create_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply the logged booking requests; writes new bookings, their items and rejects.
+    """Apply the logged booking requests; writes new bookings, their items and rejects together.
 
     Ids continue above the stored maxima, so rerunning on the same inputs gives the same ids.
     """
-    t = Tables(spark, tables_dir)
-    created = changes.create_bookings(
-        t.raw("booking_requests"),
-        t.company_ids(),
-        keys.max_id(t.raw("bookings")),
-        keys.max_id(t.raw("booking_items")),
-    )
-    rows = save(created.bookings, "create_bookings", "bookings")
-    save(created.items, "create_bookings", "booking_items")
-    save(created.rejects, "create_bookings", "rejects")
+    t, run = Tables(spark, tables_dir), Run(spark, "create_bookings")
+    rows, rejects = _write_bookings(t, run, t.raw("booking_requests"))
+    run.save(rejects, "rejects")
+    run.finish()
     return rows
 
 
+def book_online_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accept each logged request only if its time lies in opening hours and is still free.
+
+    Writes the accepted bookings, their items and the refused requests with their outcome together.
+    """
+    t, run = Tables(spark, tables_dir), Run(spark, "book_online_requests")
+    requests = t.raw("booking_requests")
+    outcomes = run.save(appointments.book_online(requests, t.company_ids(), t.availability(), t.bookings()), "outcomes")
+    _write_bookings(t, run, requests.join(outcomes.where("outcome = 'booked'").select("seq"), "seq", "left_semi"))
+    run.save(requests.join(outcomes.where("outcome <> 'booked'").select("seq", "outcome"), "seq"), "refused")
+    run.finish()
+    return outcomes
+
+
 def apply_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the logged status changes; writes the new bookings snapshot and rejects."""
     t = Tables(spark, tables_dir)

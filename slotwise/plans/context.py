@@ -103,3 +103,31 @@ def save(
     if partition_by:
         back = back.select(*df.columns)
     return back
+
+
+class Run:
+    """The outputs of one run of a job, in one folder that counts only once all of them are written.
+
+    ``finish`` writes a last table, ``complete``, with the names of the parts. A run that crashed before
+    has none, so readers that go through ``read_run`` never see half of its results.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.parts = spark, []
+        self.path = new_output_path(spark, job, "").rstrip("/")
+
+    def save(self, df: DataFrame, part: str) -> DataFrame:
+        """Write one part and return the written table."""
+        df.write.mode("errorifexists").parquet(f"{self.path}/{part}")
+        self.parts.append(part)
+        return self.spark.read.schema(df.schema).parquet(f"{self.path}/{part}")
+
+    def finish(self) -> None:
+        parts = self.spark.createDataFrame([(part,) for part in self.parts], "part STRING")
+        parts.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/complete")
+
+
+def read_run(spark: SparkSession, path: str, part: str) -> DataFrame:
+    """One part of a finished run; fails if the run never finished."""
+    spark.read.schema("part STRING").parquet(f"{path}/complete")
+    return spark.read.parquet(f"{path}/{part}")

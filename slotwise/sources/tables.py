@@ -59,7 +59,15 @@ RAW_SCHEMAS: dict[str, str] = {
     "status_changes": (
         "seq BIGINT, ts TIMESTAMP_NTZ, company_id BIGINT, booking_id BIGINT, status STRING"
     ),
+    "signups": "seq BIGINT, name STRING, email STRING, created_at TIMESTAMP_NTZ",
+    "categories": "id BIGINT, company_id BIGINT, name STRING, description STRING",
+    "category_requests": "seq BIGINT, company_id BIGINT, name STRING, description STRING",
 }
+# The feed's requests have a stable id in place of a sequence number.
+RAW_SCHEMAS["booking_feed"] = RAW_SCHEMAS["booking_requests"].replace("seq BIGINT", "request_id BIGINT", 1)
+
+# Texts may hold line breaks, quotes and backslashes, and an empty text differs from a missing one.
+CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def raw_schema(name: str) -> StructType:
@@ -81,7 +89,7 @@ def read_export(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     """Read an export of table ``name`` at any path (Parquet, CSV with header, or JSON lines)."""
     reader = spark.read.schema(raw_schema(name))
     if fmt == "csv":
-        return reader.option("header", "true").option("mode", "PERMISSIVE").csv(path)
+        return reader.options(**CSV_OPTIONS, mode="PERMISSIVE").csv(path)
     return reader.format(fmt).load(path)
 
 
@@ -94,7 +102,7 @@ def write_export(
     """
     writer = df.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", "true")
+        writer = writer.options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
