@@ -124,11 +124,11 @@ def public_catalog_pages(companies: DataFrame, services: DataFrame) -> DataFrame
     """Every published booking link resolved to its company and its catalogue sections.
 
     Lines are gathered per section (a section is one company's category, so the array stays
-    the size of one section); companies without published services get one empty row.
+    the size of one section); pages without any section get one empty row. A link that several
+    companies have leads to the one with the lowest id.
     """
-    pages = companies.filter(F.col("slug").isNotNull() & (F.col("slug") != "")).select(
-        "slug", F.col("id").alias("company_id"), F.col("name").alias("company_name")
-    )
+    pages = companies.filter(F.col("slug").isNotNull() & (F.col("slug") != "")).groupBy("slug").agg(F.min(F.struct("id", "name")).alias("_first"))
+    pages = pages.select("slug", F.col("_first.id").alias("company_id"), F.col("_first.name").alias("company_name"))
     sections = (
         catalog_sections(services)
         .groupBy("company_id", "category", "label", "section_rank")
@@ -146,7 +146,7 @@ def public_catalog_pages(companies: DataFrame, services: DataFrame) -> DataFrame
         )
     )
     with_sections = pages.join(sections, "company_id", "inner")
-    published = services.filter(F.col("is_active")).select(F.col("company_id")).distinct()
+    published = services.filter(F.col("is_active") & F.col("category").isNotNull()).select("company_id").distinct()
     empty = pages.join(published, "company_id", "left_anti").select(
         "slug",
         "company_id",

@@ -35,12 +35,12 @@ def _known(df: DataFrame, company_ids: DataFrame) -> DataFrame:
     return df.join(ids, df["company_id"] == ids["_cid"], "left").drop("_cid")
 
 
-def register_companies(signups: DataFrame) -> Merged:
+def register_companies(signups: DataFrame, companies: DataFrame | None = None) -> Merged:
     """New unpaid companies from sign-ups (seq, name, email, created_at), in seq order.
 
-    Name and email are stripped; an empty one is rejected ('empty'), and an email equal
-    (case-sensitive) to one accepted earlier is rejected ('duplicate_email'). Accepted
-    sign-ups get ids 1, 2, ... and the first free slug of their name.
+    Name and email are stripped; an empty one is rejected ('empty'), and an email equal (case-sensitive)
+    to a stored one or one accepted earlier is rejected ('duplicate_email'). Accepted sign-ups get ids
+    above those of the stored ``companies`` (by default none) and the first free slug of their name.
     """
     cleaned = signups.select(
         "seq",
@@ -48,19 +48,19 @@ def register_companies(signups: DataFrame) -> Merged:
         text.strip_ws(F.col("email")).alias("email"),
         F.col("created_at"),
     )
+    if companies is None:
+        companies = signups.sparkSession.createDataFrame([], "id BIGINT, email STRING, slug STRING")
     empty = F.coalesce(F.col("name"), F.lit("")).eqNullSafe("") | F.coalesce(F.col("email"), F.lit("")).eqNullSafe("")
     firsts = cleaned.filter(~empty).groupBy("email").agg(F.min("seq").alias("_first"))
+    stored = companies.select("email").distinct().withColumn("_stored", F.lit(True))
     checked = _first_reason(
-        cleaned.join(firsts, "email", "left"),
-        [(empty, "empty"), (F.col("seq") != F.col("_first"), "duplicate_email")],
-    )
-    accepted = checked.filter(F.col("_reason").isNull()).drop("_reason", "_first")
-    rejects = checked.filter(F.col("_reason").isNotNull()).select("seq", F.col("_reason").alias("reason"))
-    with_ids = keys.assign_ids(accepted, ["seq"], 0, "company_id")
-    slugs = keys.assign_slugs(
-        with_ids.select(F.col("seq").alias("_row"), F.col("seq").alias("_order"), "name"),
-        with_ids.sparkSession.createDataFrame([], "slug STRING"),
+        cleaned.join(firsts.join(stored, "email", "left"), "email", "left"),
+        [(empty, "empty"), (F.col("_stored") | (F.col("seq") != F.col("_first")), "duplicate_email")],
     )
+    accepted = checked.filter(F.col("_reason").isNull()).drop("_reason", "_first", "_stored")
+    rejects = checked.filter(F.col("_reason").isNotNull()).select("seq", "name", "email", F.col("_reason").alias("reason"))
+    with_ids = keys.assign_ids(accepted, ["seq"], keys.max_id(companies), "company_id")
+    slugs = keys.assign_slugs(with_ids.select(F.col("seq").alias("_row"), F.col("seq").alias("_order"), "name"), companies.select("slug"))
     rows = with_ids.join(slugs.withColumnRenamed("_row", "seq"), "seq").select(
         "seq",
         "company_id",
@@ -131,6 +131,35 @@ def merge_categories(categories: DataFrame, requests: DataFrame) -> tuple[DataFr
     return rows, snapshot
 
 
+def apply_category_requests(categories: DataFrame, requests: DataFrame, company_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add requested categories to the stored ones, in ``seq`` order.
+
+    Each request gets the category of its company with exactly its name: a stored one ('existing', the
+    lowest id if several), or one created by the first request for it ('created', later 'existing').
+    Requests of unknown companies ('unknown_company') or without a name ('no_name') get none. Existing
+    categories never change, and new ids follow the highest stored one without gaps. Returns the requests
+    with their outcome, and the new categories alone.
+    """
+    pair = ["company_id", "name"]
+    outcome = F.when(F.col("_known").isNull(), "unknown_company").when(F.col("name").isNull(), "no_name")
+    checked = _known(requests, company_ids).withColumn("_refused", outcome).drop("_known")
+    stored = categories.groupBy(*pair).agg(F.min(F.struct("id", "description")).alias("_kept"))
+    first = checked.where("_refused IS NULL").groupBy(*pair).agg(F.min(F.struct("seq", "description")).alias("_first"))
+    fresh = first.join(stored, pair, "left_anti").select(*pair, F.col("_first.seq").alias("_seq"), "_first.description")
+    created = keys.assign_ids(fresh, ["_seq"], keys.max_id(categories), "id")
+    listed = stored.select(*pair, F.lit(None).cast("long").alias("_seq"), "_kept.description", "_kept.id").unionByName(created)
+    listed = listed.select(*pair, "_seq", F.col("description").alias("_description"), F.col("id").alias("_id"))
+    use = F.col("_refused").isNull()
+    rows = checked.join(listed, pair, "left").select(
+        "seq",
+        *pair,
+        F.coalesce("_refused", F.when(F.col("seq") == F.col("_seq"), "created").otherwise("existing")).alias("outcome"),
+        F.when(use, F.col("_id")).alias("category_id"),
+        F.when(use, F.col("_description")).alias("description"),
+    )
+    return rows, created.select("id", *pair, "description")
+
+
 def append_services(services: DataFrame, requests: DataFrame, company_ids: DataFrame) -> Merged:
     """Validated service inserts with ids above the highest stored id; duplicates allowed."""
     checked = _first_reason(
@@ -429,14 +458,14 @@ def upsert_reminder_settings(settings: DataFrame, changes: DataFrame, company_id
 
 
 def cascade_delete_companies(tables: dict[str, DataFrame], removed_ids: DataFrame) -> dict[str, DataFrame]:
-    """Remaining rows of the seven tables after removing companies and everything under them.
+    """Remaining rows of the given tables after removing companies and everything under them.
 
-    ``removed_ids`` has one column ``id``. Services, availability, bookings, reminder settings
-    and balances of removed companies go, and items of removed bookings.
+    ``removed_ids`` has one column ``id``. Services, availability, bookings, reminder settings,
+    balances and, if given, categories of removed companies go, and items of removed bookings.
     """
     gone = removed_ids.select(F.col("id").alias("company_id")).distinct()
     out = {"companies": tables["companies"].join(gone.withColumnRenamed("company_id", "id"), "id", "left_anti")}
-    for name in ["services", "availability", "bookings", "reminder_settings", "message_balances"]:
+    for name in tables.keys() - {"companies", "booking_items"}:
         out[name] = tables[name].join(gone, "company_id", "left_anti")
     removed_bookings = tables["bookings"].join(gone, "company_id", "left_semi").select(F.col("id").alias("booking_id"))
     out["booking_items"] = tables["booking_items"].join(removed_bookings, "booking_id", "left_anti")

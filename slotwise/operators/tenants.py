@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions import money, text
+from slotwise.operators.components import connected_components
 
 # Phone-assistant defaults of the data layer: line type, premium rate (cents), maximum call
 # minutes and silence seconds.
@@ -170,6 +171,24 @@ def lookup_by_phone(requests: DataFrame, companies: DataFrame) -> DataFrame:
     return keyed.join(directory, "number_key", "left").select("request_id", "value", "company_id")
 
 
+def linked_accounts(companies: DataFrame) -> DataFrame:
+    """Groups of companies that share an email or assistant number, directly or through others.
+
+    Every company is linked to the lowest id that has the same value, never to all of them, so a value
+    that many companies share costs one link each. ``group_id`` is the lowest id of a group.
+    """
+    values = F.array(
+        F.struct(F.lit("email").alias("kind"), email_lookup_key(F.col("email")).alias("value")),
+        F.struct(F.lit("phone").alias("kind"), text.remove_spaces(F.col("ai_phone_number")).alias("value")),
+    )
+    used = companies.select("id", F.explode(values).alias("v")).select("id", "v.kind", "v.value").where("value <> ''")
+    lowest = used.groupBy("kind", "value").agg(F.min("id").alias("_lowest"))
+    links = connected_components(used.join(lowest, ["kind", "value"]).where("id <> _lowest").select("id", "_lowest"))
+    groups = companies.select(F.col("id").alias("node")).join(links, "node", "left").select(F.col("node").alias("company_id"), F.coalesce("component", "node").alias("group_id"))
+    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return groups.join(sizes, "group_id").select("company_id", "group_id", "group_size")
+
+
 def phone_directory(companies: DataFrame) -> DataFrame:
     """For each dialled number with spaces removed: the company that answers (lowest id)."""
     key = text.remove_spaces(F.col("ai_phone_number"))

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotwise.functions import clock
 from slotwise.operators import appointments, billing, changes, keys
 from slotwise.plans.context import Run, Tables, save
+from slotwise.sources import exports
 
 
 def register_companies(signups: DataFrame) -> DataFrame:
@@ -26,6 +28,37 @@ def register_companies(signups: DataFrame) -> DataFrame:
     return rows.drop("created_at")
 
 
+def onboard_signups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the logged sign-ups to the live registry; stored companies stay as they are.
+
+    Writes the companies and message balances with the new ones added, and the rejected sign-ups, together.
+    """
+    t, run = Tables(spark, tables_dir), Run(spark, "onboard_signups")
+    companies = t.raw("companies").drop("password")
+    merged = changes.register_companies(t.raw("signups"), companies)
+    added = run.save(merged.rows, "added")
+    rejects = run.save(merged.rejects, "rejects")
+    new = added.select(F.col("company_id").alias("id"), "name", "email", F.col("paid").cast("long").alias("paid"), clock.format_instant(F.col("created_at").cast("timestamp")).alias("created_at"), "slug")
+    run.save(companies.unionByName(exports.evolve_schema(new, "companies")), "companies")
+    run.save(t.message_balances().unionByName(changes.default_balances(added.select("company_id"))), "message_balances")
+    run.finish()
+    none = lambda kind: F.lit(None).cast(kind)
+    return added.select("seq", none("string").alias("reason"), "company_id", "name", "email", "slug").unionByName(
+        rejects.select("seq", "reason", none("long").alias("company_id"), "name", "email", none("string").alias("slug"))
+    )
+
+
+def apply_category_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add requested categories to the stored ones; written with the refused requests."""
+    t, run = Tables(spark, tables_dir), Run(spark, "apply_category_requests")
+    rows, created = changes.apply_category_requests(t.raw("categories"), t.raw("category_requests"), t.company_ids())
+    rows = run.save(rows, "requests")
+    run.save(t.raw("categories").unionByName(created), "categories")
+    run.save(rows.where("outcome IN ('unknown_company', 'no_name')"), "refused")
+    run.finish()
+    return rows
+
+
 def backfill_slugs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fill missing slugs; writes the companies snapshot with the filled slugs."""
     companies = Tables(spark, tables_dir).raw("companies")

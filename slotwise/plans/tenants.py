@@ -36,6 +36,11 @@ def phone_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tenants.phone_directory(Tables(spark, tables_dir).raw("companies")).drop("company_name")
 
 
+def linked_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company accounts that belong together by a shared email or assistant number."""
+    return tenants.linked_accounts(Tables(spark, tables_dir).raw("companies"))
+
+
 def resolve_reminder_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One complete reminder settings row per company."""
     t = Tables(spark, tables_dir)

@@ -66,8 +66,8 @@ RAW_SCHEMAS: dict[str, str] = {
 # The feed's requests have a stable id in place of a sequence number.
 RAW_SCHEMAS["booking_feed"] = RAW_SCHEMAS["booking_requests"].replace("seq BIGINT", "request_id BIGINT", 1)
 
-# Texts may hold line breaks, quotes and backslashes, and an empty text differs from a missing one.
-CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Texts may hold line breaks, quotes and backslashes. A missing value is \N or nothing at all, an empty text "".
+CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "nullValue": "\\N", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def raw_schema(name: str) -> StructType:
