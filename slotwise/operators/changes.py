@@ -230,19 +230,15 @@ def booking_totals(items_col: str = "items"):
     return minutes, price
 
 
-def create_bookings(
-    requests: DataFrame, company_ids: DataFrame, bookings_high_water: int, items_high_water: int
-) -> CreatedBookings:
-    """One scheduled booking per valid request, totals from its items, one row per item.
+def check_requests(requests: DataFrame, company_ids: DataFrame, key: str = "seq") -> Merged:
+    """Typed booking requests with their totals, and those refused.
 
-    Requests are rejected for an unknown company, a date that is not a real YYYY-MM-DD date
-    or a start that is not H:MM/HH:MM. Overlap and opening hours are not checked. Booking ids
-    continue above ``bookings_high_water`` in seq order and item ids above
-    ``items_high_water`` in (seq, position) order, so a rerun gives the same ids.
+    Requests are refused for an unknown company, a date that is not a real YYYY-MM-DD date or a start
+    that is not H:MM/HH:MM. Overlap and opening hours are not checked.
     """
     minutes, price = booking_totals()
     typed = requests.select(
-        "seq",
+        key,
         "company_id",
         "customer",
         clock.parse_iso_date(F.col("date")).alias("date"),
@@ -258,37 +254,51 @@ def create_bookings(
             (F.col("start_min").isNull(), "bad_start_time"),
         ],
     ).drop("_known")
-    accepted = checked.filter(F.col("_reason").isNull()).drop("_reason")
-    rejects = checked.filter(F.col("_reason").isNotNull()).select("seq", F.col("_reason").alias("reason"))
-    totals = accepted.withColumn("_minutes", minutes).withColumn("total_price", price.cast(money.CENTS))
-    numbered = keys.assign_ids(totals, ["seq"], bookings_high_water, "id")
-    bookings = numbered.select(
-        "seq",
-        "id",
-        "company_id",
-        "customer",
-        "date",
-        "start_min",
-        F.pmod(F.col("start_min") + F.col("_minutes"), F.lit(1440)).cast("int").alias("end_min"),
-        "total_price",
-        F.col("_minutes").cast("int").alias("total_minutes"),
-        F.lit("scheduled").alias("status"),
-        "created_at",
-        (F.col("start_min") + F.col("_minutes") >= 1440).alias("crosses_midnight"),
-        "items",
-    )
-    exploded = bookings.select(
-        "seq", F.col("id").alias("booking_id"), F.posexplode("items").alias("pos", "it")
-    )
-    items = keys.assign_ids(exploded, ["seq", "pos"], items_high_water, "id").select(
-        "id",
-        "booking_id",
-        F.col("it.service_id").alias("service_id"),
-        F.col("it.name").alias("name"),
-        money.to_cents(F.col("it.price")).alias("price"),
-        F.col("it.duration").cast("int").alias("duration"),
-    )
-    return CreatedBookings(bookings.drop("items"), items, rejects)
+    rejects = checked.filter(F.col("_reason").isNotNull()).select(key, F.col("_reason").alias("reason"))
+    accepted = checked.filter(F.col("_reason").isNull()).withColumn("_minutes", minutes)
+    return Merged(
+        accepted.select(
+            key,
+            "company_id",
+            "customer",
+            "date",
+            "start_min",
+            F.pmod(F.col("start_min") + F.col("_minutes"), F.lit(1440)).cast("int").alias("end_min"),
+            price.cast(money.CENTS).alias("total_price"),
+            F.col("_minutes").cast("int").alias("total_minutes"),
+            F.lit("scheduled").alias("status"),
+            "created_at",
+            (F.col("start_min") + F.col("_minutes") >= 1440).alias("crosses_midnight"),
+            "items",
+        ),
+        rejects,
+    )
+
+
+def item_columns(item: str) -> list:
+    """The columns of a stored booking item, from an item of a request."""
+    return [
+        F.col(f"{item}.service_id").alias("service_id"),
+        F.col(f"{item}.name").alias("name"),
+        money.to_cents(F.col(f"{item}.price")).alias("price"),
+        F.col(f"{item}.duration").cast("int").alias("duration"),
+    ]
+
+
+def create_bookings(
+    requests: DataFrame, company_ids: DataFrame, bookings_high_water: int, items_high_water: int
+) -> CreatedBookings:
+    """One scheduled booking per valid request (see ``check_requests``), and one row per item.
+
+    Booking ids continue above ``bookings_high_water`` in seq order and item ids above
+    ``items_high_water`` in (seq, position) order, so a rerun gives the same ids.
+    """
+    checked = check_requests(requests, company_ids)
+    numbered = keys.assign_ids(checked.rows, ["seq"], bookings_high_water, "id")
+    bookings = numbered.select("seq", "id", *(c for c in checked.rows.columns if c != "seq"))
+    exploded = bookings.select("seq", F.col("id").alias("booking_id"), F.posexplode("items").alias("pos", "it"))
+    items = keys.assign_ids(exploded, ["seq", "pos"], items_high_water, "id").select("id", "booking_id", *item_columns("it"))
+    return CreatedBookings(bookings.drop("items"), items, checked.rejects)
 
 
 def normalized_status(status):

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.plans.context import Tables, save
-from slotwise.sources import exports, ingest
+from slotwise.plans.context import Run, Tables, save
+from slotwise.sources import exports, ingest, loading
 
 
 def ingest_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,6 +67,30 @@ def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.check_constraints({n: t.raw(n) for n in names})
 
 
+def load_store_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all eight exports; refuse rows that break a constraint, and all that belongs to them.
+
+    Writes the typed tables and the refused rows together, and returns what became of each table's rows.
+    """
+    t, run = Tables(spark, tables_dir), Run(spark, "load_store_export")
+    loaded: dict[str, DataFrame] = {}
+    refused, counts = [], []
+    for table in loading.LOAD_ORDER:
+        raw, parent = t.raw(table), loading.parent_of(table)
+        checked = loading.refusals(raw, table, loaded[parent[1]] if parent else None)
+        loaded[table] = run.save(loading.typed(checked.where("refused IS NULL").select(*raw.columns), table), table)
+        bad = checked.where("refused IS NOT NULL").select(F.lit(table).alias("table_name"), F.col(raw.columns[0]).alias("row_key"), F.col("refused").alias("reason"))
+        refused.append(bad)
+        counts.append(raw.agg(F.lit(table).alias("table_name"), F.count("*").alias("rows_read")).join(loaded[table].agg(F.count("*").alias("rows_loaded"))))
+    rejects = run.save(reduce(DataFrame.unionByName, refused), "refused")
+    run.finish()
+    by_reason = rejects.groupBy("table_name").agg(*(F.count_if(F.col("reason") == r).alias(c) for r, c in (("unparseable", "unparseable"), ("duplicate", "duplicates"), ("orphan", "orphans"))))
+    none = F.lit(0).cast("long")
+    return reduce(DataFrame.unionByName, counts).join(by_reason, "table_name", "left").select(
+        "table_name", "rows_read", *(F.coalesce(c, none).alias(c) for c in ("unparseable", "duplicates", "orphans")), "rows_loaded"
+    )
+
+
 def evolve_companies(old_export: DataFrame) -> DataFrame:
     """An older companies export brought to the current schema with declared defaults."""
     return exports.evolve_schema(old_export, "companies")

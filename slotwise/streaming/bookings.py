@@ -87,6 +87,56 @@ def booking_intake_stream(
     return _trigger(writer, available_now).start()
 
 
+FEED_SCHEMA = (
+    "request_id BIGINT, reason STRING, booking_id BIGINT, company_id BIGINT, customer STRING, date DATE, start_min INT, end_min INT, "
+    "total_price DECIMAL(12,2), total_minutes INT, status STRING, created_at TIMESTAMP, crosses_midnight BOOLEAN, "
+    "items ARRAY<STRUCT<service_id: BIGINT, name: STRING, price: DOUBLE, duration: INT>>"
+)
+# Ids of one booking's items follow each other; a booking has room for so many.
+ITEM_IDS = 4096
+
+
+def replay_booking_feed(
+    spark: SparkSession,
+    source: str,
+    company_ids: DataFrame,
+    bookings_high_water: int,
+    out: EpochTable,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Create each appointment of a feed once, however often and in whatever order requests arrive.
+
+    A booking's id follows from its request's stable id alone, so arrival order, micro-batches and restarts
+    don't change it; ``bookings_high_water`` must be the same at every start. As a copy may come after any
+    delay, the stream's state keeps every ``request_id``; for long feeds, hold it in the RocksDB state store.
+    Each micro-batch is one write: bookings carry their items, refused requests their reason.
+    """
+    requests = _reader(spark, "booking_feed", source, max_files_per_trigger).dropDuplicates(["request_id"])
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        if out.committed(batch.sparkSession, epoch):
+            return
+        checked = changes.check_requests(batch, company_ids, "request_id")
+        # Even numbers stand for negative ids and odd ones for the others.
+        place = F.when(F.col("request_id") < 0, -2 * F.col("request_id")).otherwise(2 * F.col("request_id") + 1)
+        bookings = checked.rows.withColumn("booking_id", F.lit(bookings_high_water).cast("long") + place)
+        both = bookings.unionByName(checked.rejects, allowMissingColumns=True)
+        out.write(both.select(*(c for c in out.columns)), epoch)
+
+    writer = requests.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).start()
+
+
+def feed_items(feed: DataFrame, bookings_high_water: int, items_high_water: int) -> DataFrame:
+    """The item rows of bookings from the feed, with ids as stable as theirs."""
+    items = feed.where("reason IS NULL").select("booking_id", F.posexplode("items").alias("_place", "_item"))
+    fits = F.assert_true(F.col("_place") < ITEM_IDS, F.lit(f"a booking has more than {ITEM_IDS} items"))
+    number = F.lit(items_high_water).cast("long") + (F.col("booking_id") - bookings_high_water) * ITEM_IDS + F.col("_place")
+    return items.select(F.coalesce(fits.cast("long"), number).alias("id"), "booking_id", *changes.item_columns("_item"))
+
+
 def status_change_stream(
     spark: SparkSession,
     source: str,
