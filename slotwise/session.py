@@ -14,6 +14,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Coalesce shuffle partitions to the advisory size rather than keeping many tiny tasks.
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    # Joins with a selective side filter the other by a Bloom filter before a shuffle, from 64 MB of it.
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "64m",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "256m",
     # Python workers take wide rows, such as whole texts, in batches of bounded size.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
