@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotwise.llm.pieces import read_model
@@ -70,13 +70,19 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
     return _with_start(rows, path).select("doc_id", "start", "n_tokens")
 
 
+def file_order() -> list[Column]:
+    """Files in the order in which they were written: by their number, which has five digits or more."""
+    number = F.regexp_extract("file", "^part-([0-9]+)", 1)
+    return [F.length(number), number, F.col("file")]
+
+
 def _with_start(rows: DataFrame, path: str) -> DataFrame:
     """Add each file's place in the corpus to places in the file; there is one row per file to sum."""
     files = (
         rows.sparkSession.read.parquet(path)
         .groupBy(F.col("_metadata.file_name").alias("file"))
         .agg(F.sum("n_tokens").alias("size"))
-        .withColumn("before", F.sum("size").over(Window.orderBy("file")) - F.col("size"))
+        .withColumn("before", F.sum("size").over(Window.orderBy(*file_order())) - F.col("size"))
     )
     return rows.join(F.broadcast(files), "file").withColumn("start", F.col("before") + F.col("file_start"))
 

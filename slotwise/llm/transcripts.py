@@ -8,6 +8,7 @@ likely role given all the others (Viterbi), so unmarked lines and unknown names
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -106,13 +107,23 @@ def fit_roles(labelled: DataFrame) -> RoleModel:
     return RoleModel(moves[-1], moves[:-1], {k: np.log(v / total) for k, v in features.items()}, np.log(0.1 / total))
 
 
+def _name_of(line: str) -> str:
+    """What a line begins with where ``marker`` finds a speaker."""
+    return line[: len(line) - len(marker(line)[1])].strip().lower()
+
+
 def turns(text: str, model: RoleModel) -> list[dict[str, str]]:
-    """A transcript's turns in order, without markers; blank lines around a turn are dropped."""
+    """A transcript's turns in order, without markers; blank lines around a turn are dropped.
+
+    A word before a colon that is no known speaker only counts as a name, and goes, if it begins several lines.
+    """
     out: list[tuple[str, list[str]]] = []
+    names = Counter(_name_of(line) for line in text.split("\n"))
     for line, state in zip(text.split("\n"), model.roles(line_traits(text))):
         role, begins = STATES[state]
         if begins or not out or out[-1][0] != role:
-            out.append((role, [marker(line)[1] if begins else line]))
+            spoken = begins and (marker(line)[0] != "name" or names[_name_of(line)] > 1)
+            out.append((role, [marker(line)[1] if spoken else line]))
         else:
             out[-1][1].append(line)
     return [{"role": role, "text": body} for role, lines in out if (body := "\n".join(lines).strip())]

@@ -6,6 +6,7 @@ return. Equality is decided by 64-bit hashes.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 2 << 20
+BLOCK_ROWS = 8192
+LONG_BYTES = 512
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -53,7 +56,7 @@ class Words:
 
 
 def blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Iterator[Texts]:
-    """Cut record batches with a ``text`` column into runs of rows of bounded size.
+    """Cut record batches with a ``text`` column into runs of rows of bounded size and number.
 
     A text longer than the limit makes a block of its own.
     """
@@ -67,7 +70,7 @@ def blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Itera
         start = 0
         while start < len(column):
             end = int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1
-            end = min(max(end, start + 1), len(column))
+            end = min(max(end, start + 1), start + BLOCK_ROWS, len(column))
             yield Texts(
                 batch.slice(start, end - start),
                 data[bounds[start] : bounds[end]],
@@ -93,7 +96,7 @@ def powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
             steps[:1] = 1
             made.append(np.cumprod(steps, dtype=np.uint64))
         have = made[0], made[1]
-        if n <= 4 * BLOCK_BYTES:
+        if n <= BLOCK_BYTES:
             _powers[base] = have
     return have
 
@@ -112,6 +115,10 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         s = starts[i:j] - low
         out[i:j] = (sums[ends[i:j] - low] - sums[s]) * down[np.minimum(s, len(down) - 1)]
         i = j
+    # Sums of powers modulo 2**64 are equal for some different long spans, whatever the base.
+    for k in np.flatnonzero(ends - starts >= LONG_BYTES).tolist():
+        digest = hashlib.blake2b(data[starts[k] : ends[k]].tobytes(), digest_size=8).digest()
+        out[k] = int.from_bytes(digest, "little")
     return mixed(out)
 
 
