@@ -143,8 +143,11 @@ def _arrays(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             cut = [packed[a:b].tobytes() for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
             yield pa.RecordBatch.from_arrays([pa.array(_set_ids(shingles, first)), pa.array(cut, pa.binary())], ["set_id", "shingles"])
 
-    # The keys are written first, so Spark knows their size and moves the texts only if it must.
-    found = docs.join(written(wanted.select("key"), "keys"), "key").select("text")
+    # The keys are written first, so Spark knows their size. It moves texts only if they are too many to
+    # broadcast, and then filters the texts by a Bloom filter of the keys before. The comparison, which holds
+    # for every key, makes Spark take the keys for the selective side that such a filter needs.
+    keys = written(wanted.select("key"), "keys").where(F.col("key") >= -(1 << 63))
+    found = docs.join(keys, "key").select("text")
     return written(found.mapInArrow(run, "set_id long, shingles binary"), "arrays").dropDuplicates(["set_id"])
 
 
