@@ -26,9 +26,10 @@ _loaded: dict[tuple[str, str], object] = {}
 
 
 def once_per_worker(kind: Callable[[bytes], object], model: bytes) -> object:
-    """Load a model the first time a Python worker needs it and keep it for later tasks."""
+    """Load a model the first time a Python worker needs it and keep it until another one is needed."""
     key = kind.__name__, hashlib.sha256(model).hexdigest()
     if key not in _loaded:
+        _loaded.clear()
         _loaded[key] = kind(model)
     return _loaded[key]
 
