@@ -6,11 +6,20 @@ import random
 import re
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pytest
 
 from slotwise.llm.cuckoo import CuckooFilter
-from slotwise.llm.lines import add_documents, delete_documents, drop_common_lines, empty_index
+from slotwise.llm.lines import (
+    DOCUMENTS_WITHOUT_COMMON_LINES_SQL,
+    add_documents,
+    delete_documents,
+    documents_without_common_lines,
+    drop_common_lines,
+    empty_index,
+)
+from tests.conftest import data_dir
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 SCHEMA = "doc_id long, text string, line string, key long, shard int"
@@ -87,3 +96,12 @@ def test_filter_keeps_every_key_until_it_is_removed():
     crowded.insert(keys[:100])  # far more than fit
     crowded.remove(keys[:50])
     assert crowded.may_hold(keys[50:100]).all()
+
+
+def test_documents_table_equals_its_sql(spark):
+    tables = data_dir("sf0.001")
+    with duckdb.connect() as db:
+        db.execute(f"CREATE VIEW documents AS SELECT * FROM '{tables}/documents.parquet'")
+        expected = db.execute(f"SELECT doc_id, n_lines, n_dropped, kept_sha256 FROM ({DOCUMENTS_WITHOUT_COMMON_LINES_SQL})").fetchall()
+    found = list(map(tuple, documents_without_common_lines(spark, tables).collect()))
+    assert sorted(found) == sorted(expected) and any(row[2] for row in found)
