@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 BLOCK_ROWS = 8192
 LONG_BYTES = 512
 SPACE = np.zeros(256, bool)
