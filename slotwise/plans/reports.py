@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
-from slotwise.operators import reports, risk
+from slotwise.operators import forecast, privacy, reports, risk, rota
 from slotwise.plans import duckdb_sql as sql
-from slotwise.plans.context import Tables, as_date, save
+from slotwise.plans.context import Run, Tables, as_date, save
 from slotwise.sources import ingest
 
 
@@ -106,6 +108,35 @@ def no_show_risk_model(spark: SparkSession, tables_dir: str, cutoff=None) -> Dat
     return save(scores, "no_show_risk_model", "scores")
 
 
+def forecast_bookings(spark: SparkSession, tables_dir: str, cutoff="2025-05-01") -> DataFrame:
+    """Expected appointments per company for the 28 days from ``cutoff``, written as a report table."""
+    typed = Tables(spark, tables_dir).bookings_typed()
+    return save(forecast.forecast_bookings(typed, as_date(cutoff)), "forecast_bookings")
+
+
+def plan_staff_rota(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A worker for every open appointment; written with the bookings whose date or time can't be read."""
+    t, run = Tables(spark, tables_dir), Run(spark, "plan_staff_rota")
+    typed = ingest.ingest_bookings(t.raw("bookings"))
+    planned = run.save(rota.plan_rota(typed.rows), "rota")
+    run.save(typed.rejects, "rejects")
+    run.finish()
+    return planned
+
+
+def pseudonymize_customers(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Copies of all bookings and booking requests for analysts, with codes in place of customer names.
+
+    The same secret gives the same codes in every run. Without one a new secret is drawn and forgotten, so
+    the copies of this run match each other but no others.
+    """
+    t, run = Tables(spark, tables_dir), Run(spark, "pseudonymize_customers")
+    secret = secret or secrets.token_hex(32)
+    copies = {name: run.save(privacy.pseudonymize(t.raw(name), secret), name) for name in ("bookings", "booking_requests", "booking_feed")}
+    run.finish()
+    return privacy.bookings_per_code(copies["bookings"])
+
+
 _TYPED = f"""
   SELECT id, company_id, customer, {sql.iso_date('date')} AS date, {sql.hhmm('start_time')} AS start_min,
          {sql.hhmm('end_time')} AS end_min, {sql.cents('total_price')} AS total_price, status,
