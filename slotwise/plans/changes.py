@@ -28,6 +28,13 @@ def register_companies(signups: DataFrame) -> DataFrame:
     return rows.drop("created_at")
 
 
+def stored_companies(added: DataFrame) -> DataFrame:
+    """Newly registered companies in the form of the stored table."""
+    created = clock.format_instant(F.col("created_at").cast("timestamp")).alias("created_at")
+    new = added.select(F.col("company_id").alias("id"), "name", "email", F.col("paid").cast("long").alias("paid"), created, "slug")
+    return exports.evolve_schema(new, "companies")
+
+
 def onboard_signups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add the logged sign-ups to the live registry; stored companies stay as they are.
 
@@ -38,8 +45,7 @@ def onboard_signups(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = changes.register_companies(t.raw("signups"), companies)
     added = run.save(merged.rows, "added")
     rejects = run.save(merged.rejects, "rejects")
-    new = added.select(F.col("company_id").alias("id"), "name", "email", F.col("paid").cast("long").alias("paid"), clock.format_instant(F.col("created_at").cast("timestamp")).alias("created_at"), "slug")
-    run.save(companies.unionByName(exports.evolve_schema(new, "companies")), "companies")
+    run.save(companies.unionByName(stored_companies(added)), "companies")
     run.save(t.message_balances().unionByName(changes.default_balances(added.select("company_id"))), "message_balances")
     run.finish()
     none = lambda kind: F.lit(None).cast(kind)
@@ -222,18 +228,20 @@ def cascade_delete_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def mark_paid(companies: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Companies with ``paid`` set where a checkout session pays for them."""
+    marked = verdicts.filter("marks_company").select(F.col("ref_id").alias("id")).distinct().withColumn("_mark", F.lit(True))
+    paid = F.when(F.col("_mark"), F.lit(1).cast("long")).otherwise(F.col("paid"))
+    return companies.join(marked, "id", "left").withColumn("paid", paid).drop("_mark")
+
+
 def reconcile_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdicts of exported checkout sessions; writes companies with ``paid`` set."""
     t = Tables(spark, tables_dir)
     verdicts = save(
         changes.reconcile_payments(t.raw("payment_sessions"), t.company_ids()), "reconcile_payments", "sessions"
     )
-    marked = verdicts.filter("marks_company").select(F.col("ref_id").alias("id")).distinct().withColumn(
-        "_mark", F.lit(True)
-    )
-    companies = t.raw("companies").drop("password").join(marked, "id", "left").withColumn(
-        "paid", F.when(F.col("_mark"), F.lit(1).cast("long")).otherwise(F.col("paid"))
-    ).drop("_mark")
+    companies = mark_paid(t.raw("companies").drop("password"), verdicts)
     save(companies, "reconcile_payments", "companies")
     return verdicts
 
