@@ -25,6 +25,9 @@ FREQUENCY_BITS = 16
 BITMAP_WORDS = 16
 TILE = 512
 SMALL_GROUP = 48
+# Sizes are compared by logarithm, in steps of 1/1024 of a doubling; one is at most 4/3 of the other within this many.
+SIZE_STEPS = 1024
+SIZE_BAND = 426
 _LOW = np.uint64(16)
 
 
@@ -109,10 +112,12 @@ def _frequencies(described: DataFrame) -> np.ndarray:
 
 
 def _rare_shingles(docs: DataFrame, steps: np.ndarray) -> DataFrame:
-    """The rarest quarter of each set's shingles and one more: ``shingle`` and ``set_id``.
+    """The rarest quarter of each set's shingles and one more: ``tagged`` and ``set_id``.
 
     Sets that overlap by three quarters have one of these in common, as all sets rank shingles
-    alike. A task lists a set once, however many copies it reads.
+    alike. In the smaller set, the first that they share is even among the rarest seventh and one more.
+    ``tagged`` is the shingle below 16 bits that put smaller sets first: the size's logarithm, and
+    a bit for shingles beyond that seventh. A task lists a set once, however many copies it reads.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,11 +131,38 @@ def _rare_shingles(docs: DataFrame, steps: np.ndarray) -> DataFrame:
             listed = sizes - -(-3 * sizes // 4) + 1
             place = np.arange(len(of)) - np.repeat(first[:-1], sizes)
             pick = (place < listed[of]) & new[of]
+            late = place[pick] > (sizes - -(-6 * sizes // 7))[of[pick]]
             of = of[pick]
-            columns = [shingles[order[pick]].view(np.int64), ids[of]]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["shingle", "set_id"])
+            tag = ((SIZE_STEPS * np.log2(sizes[of])).astype(np.uint64) << np.uint64(1)) | late.astype(np.uint64)
+            columns = [(shingles[order[pick]] | (tag << np.uint64(48))).view(np.int64), ids[of]]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["tagged", "set_id"])
 
-    return docs.mapInArrow(run, "shingle long, set_id long")
+    return docs.mapInArrow(run, "tagged long, set_id long")
+
+
+def _shared(listed: DataFrame) -> DataFrame:
+    """Listed shingles under which a set can meet one that it could be linked with.
+
+    Adds ``sets``, how many such sets the shingle has, and ``head``, one of them that all others of
+    similar size are to meet first; it is null for the head itself and for sets of other sizes.
+    """
+    shingle = F.col("tagged").bitwiseAND(F.lit((1 << 48) - 1))
+    tag = F.shiftrightunsigned("tagged", 48)
+    # Dealt by an expression, so that each row moves as two numbers.
+    rows = listed.repartition(shingle).select(shingle.alias("shingle"), "set_id", tag.alias("tag"), F.shiftright(tag, 1).alias("size"))
+    # Of two sets that could be linked, the smaller comes first and has the shingle among its rarest seventh.
+    early = F.col("tag").bitwiseAND(F.lit(1)) == 0
+    by_size = Window.partitionBy("shingle").orderBy("tag")
+    smaller = F.last(F.when(early, F.col("size")), ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("larger", F.lead("size").over(by_size)).withColumn("smaller", smaller)
+    rows = rows.where((early & (F.col("larger") - F.col("size") <= SIZE_BAND)) | (F.col("size") - F.col("smaller") <= SIZE_BAND))
+
+    # A set lists a hundred shingles or more, so even one that a third of all sets list has few of the rows.
+    together = Window.partitionBy("shingle")
+    head = F.min(F.struct(F.xxhash64("set_id"), "set_id", "size")).over(together)
+    rows = rows.select("shingle", "set_id", "size", F.count("*").over(together).alias("sets"), head.alias("head"))
+    near = (F.col("set_id") != F.col("head.set_id")) & (F.abs(F.col("size") - F.col("head.size")) <= SIZE_BAND)
+    return rows.select("shingle", "set_id", "sets", F.when(near, F.col("head.set_id")).alias("head"))
 
 
 def _arrays(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -306,14 +338,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     one = F.min(F.struct("key", "n", "bitmap", "bits"))
     sets = described.where("n > 0 AND bucket IS NULL").groupBy("set_id").agg(F.min("doc_id").alias("least_id"), one.alias("one"))
     sets = written(sets.select("set_id", "least_id", "one.*"), "sets")
-    # A set lists a hundred shingles or more, so even one that a third of all sets list has few of the rows.
-    together = Window.partitionBy("shingle")
-    head = F.min(F.struct(F.xxhash64("set_id"), "set_id")).over(together)["set_id"]
-    listed = _rare_shingles(docs, _frequencies(described)).select("*", F.count("*").over(together).alias("sets"), head.alias("head"))
-    shared = written(listed.where("sets > 1"), "shared")
+    shared = written(_shared(_rare_shingles(docs, _frequencies(described))), "shared")
 
     # First each set meets the same few heads, which joins large families at little cost.
-    met = shared.where("set_id <> head")
+    met = shared.where("head IS NOT NULL")
     pairs = met.select(F.least("set_id", "head").alias("a"), F.greatest("set_id", "head").alias("b")).distinct()
     links = _overlapping(docs, _promising(pairs, sets), sets)
 
