@@ -188,17 +188,21 @@ def alike(n: np.ndarray, m: np.ndarray, shared: np.ndarray) -> np.ndarray:
     return 100 * shared >= 75 * (n + m - shared)
 
 
-def _promising(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Of pairs of sets ``a`` and ``b``, those whose sizes and bitmaps leave room for enough overlap."""
+def _promising(pairs: DataFrame, sets: DataFrame, how: str = "inner") -> DataFrame:
+    """Of pairs of sets ``a`` and ``b``, those whose sizes and bitmaps leave room for enough overlap.
+
+    With a left join, ``sets`` may lack some; their pairs pass.
+    """
     side = lambda c, n, bits: sets.select(F.col("set_id").alias(c), F.col("n").alias(n), F.col("bits").alias(bits))
-    found = pairs.join(side("a", "n", "x"), "a").join(side("b", "m", "y"), "b").where("4 * n >= 3 * m AND 4 * m >= 3 * n")
+    found = pairs.join(side("a", "n", "x"), "a", how).join(side("b", "m", "y"), "b", how)
+    found = found.where(F.coalesce(F.expr("4 * n >= 3 * m AND 4 * m >= 3 * n"), F.lit(True)))
     # Sets this close in size differ in width by a factor of two at most; the wider bitmap is folded.
     width = F.least(F.size("x"), F.size("y"))
     folded = lambda bits, i: F.get(bits, i).bitwiseXOR(F.coalesce(F.get(bits, i + width), F.lit(0)))
     differ = F.transform(F.sequence(F.lit(0), width - 1), lambda i: F.bit_count(folded("x", i).bitwiseXOR(folded("y", i))))
     apart = F.aggregate(differ, F.lit(0), lambda total, k: total + k)
     most = F.least(F.col("n"), F.col("m"), F.floor((F.col("n") + F.col("m") - apart) / 2))
-    return found.where(100 * most >= 75 * (F.col("n") + F.col("m") - most)).select("a", "b")
+    return found.where(F.coalesce(100 * most >= 75 * (F.col("n") + F.col("m") - most), F.lit(True))).select("a", "b")
 
 
 def _overlapping(docs: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -345,13 +349,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = met.select(F.least("set_id", "head").alias("a"), F.greatest("set_id", "head").alias("b")).distinct()
     links = _overlapping(docs, _promising(pairs, sets), sets)
 
+    # From here on pairs have passed the bitmaps of one width; only long texts have wider ones.
+    long_sets = sets.where(F.col("n") > BITMAP_WORDS * 64)
+
     # Under common shingles, each set then meets the most similar one that it isn't linked with, so
     # that a dense family is joined by few pairs.
     dense = _candidates(_unlinked(shared.where(F.col("sets") > SMALL_GROUP), links, sets), nearest=True)
-    links = links.unionByName(_overlapping(docs, _promising(dense, sets), sets))
+    links = links.unionByName(_overlapping(docs, _promising(dense, long_sets, "left"), sets))
 
     # At last all sets that share a rare shingle but aren't linked yet are compared.
-    more = _overlapping(docs, _promising(_candidates(_unlinked(shared, links, sets)), sets), sets)
+    more = _overlapping(docs, _promising(_candidates(_unlinked(shared, links, sets)), long_sets, "left"), sets)
 
     groups = connected_components(links.unionByName(more)).select(F.col("node").alias("set_id"), "component")
     named = sets.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
