@@ -64,7 +64,8 @@ def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every NOT NULL, unique and foreign-key violation across the seven exported tables."""
     t = Tables(spark, tables_dir)
     names = ["companies", "services", "availability", "bookings", "booking_items", "reminder_settings", "message_balances"]
-    return exports.check_constraints({n: t.raw(n) for n in names})
+    entries = save(exports.constraint_entries({n: t.raw(n) for n in names}), "check_constraints", "entries")
+    return exports.constraint_violations(entries)
 
 
 def load_store_export(spark: SparkSession, tables_dir: str) -> DataFrame:

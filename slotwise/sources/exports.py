@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from slotwise.functions import clock
 from slotwise.sources.tables import raw_schema
@@ -87,50 +90,57 @@ FOREIGN_KEYS = [
 ]
 
 
-def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per violating row and constraint across the exported tables.
+# Every declared constraint: table, kind, column, and the key whose values it is about.
+CONSTRAINTS = (
+    [(table, "not_null", c, None) for table, columns in NOT_NULL.items() for c in columns]
+    + [(table, "unique", c, f"{table}.{c}") for table, columns in UNIQUE.items() for c in columns]
+    + [(table, "foreign_key", c, f"{parent}.{key}") for table, c, parent, key in FOREIGN_KEYS]
+)
+KEYS = [key for _, kind, _, key in CONSTRAINTS if kind == "unique"]
+
 
-    NOT NULL is a filter; UNIQUE groups by value (NULLs never collide) and lists every row
-    sharing a repeated value; FOREIGN KEY is an anti-join to the parent key.
+def constraint_entries(tables: dict[str, DataFrame]) -> DataFrame:
+    """What each row has to do with the declared constraints, from one pass over every table.
+
+    A missing value that must not be null is an entry of its own. A value that must be unique, or must
+    be another table's key, is an entry with the key's place in ``KEYS`` and its ``number`` or ``text``.
+    ``rule`` is the constraint's place in ``CONSTRAINTS``.
+    """
+    parts = []
+    for table, df in tables.items():
+        entries = []
+        for rule, (of, kind, column, key) in enumerate(CONSTRAINTS):
+            if of != table:
+                continue
+            is_text = isinstance(df.schema[column].dataType, StringType)
+            fields = {
+                "rule": F.lit(rule),
+                "key": F.lit(None if key is None else KEYS.index(key)).cast("int"),
+                "owns": F.lit(kind == "unique"),
+                "number": F.lit(None).cast("long") if is_text else F.col(column).cast("long"),
+                "text": F.col(column) if is_text else F.lit(None).cast("string"),
+            }
+            applies = F.col(column).isNull() if kind == "not_null" else F.col(column).isNotNull()
+            entries.append(F.when(applies, F.struct(*(c.alias(name) for name, c in fields.items()))))
+        rows = df.select(F.col(df.columns[0]).cast("long").alias("row_key"), F.explode(F.array(*entries)).alias("entry"))
+        parts.append(rows.where("entry IS NOT NULL").select("row_key", "entry.*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def constraint_violations(entries: DataFrame) -> DataFrame:
+    """One row per violating row and constraint, from written ``constraint_entries``.
+
+    Values are counted before they move, so a company with most of the bookings is no burden. Only
+    values that are repeated or have no owner are then looked up among the entries.
     """
-    parts: list[DataFrame] = []
-
-    def tag(df: DataFrame, table: str, kind: str, column: str) -> DataFrame:
-        key = df.columns[0]
-        return df.select(
-            F.lit(table).alias("table_name"),
-            F.lit(kind).alias("constraint_kind"),
-            F.lit(column).alias("column_name"),
-            F.col(key).cast("long").alias("row_key"),
-        )
-
-    for table, columns in NOT_NULL.items():
-        df = tables[table]
-        for c in columns:
-            parts.append(tag(df.filter(F.col(c).isNull()), table, "not_null", c))
-    for table, columns in UNIQUE.items():
-        df = tables[table]
-        key = df.columns[0]
-        for c in columns:
-            repeated = (
-                df.filter(F.col(c).isNotNull())
-                .groupBy(c)
-                .agg(F.count(F.lit(1)).alias("_n"))
-                .filter(F.col("_n") > 1)
-                .select(c)
-            )
-            rows = df.select(key, c).filter(F.col(c).isNotNull()).join(repeated, c, "left_semi")
-            parts.append(tag(rows.select(key), table, "unique", c))
-    for child, column, parent, parent_key in FOREIGN_KEYS:
-        df = tables[child]
-        key = df.columns[0]
-        parents = tables[parent].select(F.col(parent_key).alias(column))
-        orphans = df.select(key, column).filter(F.col(column).isNotNull()).join(parents, column, "left_anti")
-        parts.append(tag(orphans.select(key), child, "foreign_key", column))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    value = ["key", "number", "text"]
+    counted = entries.where("key IS NOT NULL").groupBy(*value).agg(F.count_if("owns").alias("owners"))
+    wrong = counted.where("owners <> 1").select(*(F.col(c).alias(f"wrong_{c}") for c in value), "owners")
+    same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"wrong_{c}")) for c in value))
+    found = entries.where("key IS NOT NULL").join(wrong, same).where("owns OR owners = 0")
+    names = F.array(*(F.struct(*(F.lit(name).alias(c) for c, name in zip(("table_name", "constraint_kind", "column_name"), rule))) for rule in CONSTRAINTS))
+    rows = entries.where("key IS NULL").select("rule", "row_key").unionByName(found.select("rule", "row_key"))
+    return rows.select(F.get(names, F.col("rule")).alias("of"), "row_key").select("of.*", "row_key")
 
 
 def bookings_text(bookings: DataFrame) -> DataFrame:
