@@ -102,6 +102,20 @@ def test_near_duplicates_in_a_dense_family(spark):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == expected
 
 
+def test_near_duplicates_at_the_limit_of_size_and_overlap(spark):
+    """Invented texts that hold another one and as many more words as still link them, or one too many."""
+    texts = {}
+    for n in [*range(1, 40), 301, 900, 1500]:
+        for more in (n // 3, n // 3 + 1):
+            words = [f"w{n}x{more}x{i}" for i in range(n + 4 + more)]
+            texts[len(texts)] = " ".join(words[: n + 4])
+            texts[len(texts)] = " ".join(words if n % 2 else words[::-1][: more] + words[: n + 4])
+    found = by_id(similar.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
+    assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == near_groups(texts)
+    linked = sum(r["component_id"] != i for i, r in found.items())
+    assert linked == len(texts) // 4
+
+
 def test_one_of_each_group_of_near_copies_stays(spark):
     """Made-up near copies without ids, under one id, and with and without; other texts all stay."""
     words = lambda group, change: " ".join([*(f"{group}{i}" for i in range(60)), change])
