@@ -222,3 +222,13 @@ def test_slugs_match_sequential_rule_on_random_names(spark):
         taken.add(slug)
         want.append(slug)
     assert _slugs(spark, names) == want
+
+
+def test_dormant_companies_meet_one_row_per_company_with_bookings(spark):
+    # A company may have very many bookings, which must not all be gathered for the comparison.
+    companies = spark.createDataFrame([(1, 0), (2, None), (3, 1), (4, 0)], "id BIGINT, paid BIGINT")
+    bookings = spark.range(1000).select(F.lit(1).cast("long").alias("company_id"), F.col("id"))
+    dormant = changes.dormant_companies(companies, bookings)
+    assert sorted(r.id for r in dormant.collect()) == [2, 4]
+    plan = dormant._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftAnti") < plan.index("Aggregate")
