@@ -20,6 +20,11 @@ from pyspark.sql import functions as F
 from slotwise.functions import text
 
 
+def _ranges(df: DataFrame, partitions: int | None, order: list) -> DataFrame:
+    """Rows range-partitioned on ``order``; without a number, into as many partitions as their size needs."""
+    return df.repartitionByRange(*order) if partitions is None else df.repartitionByRange(partitions, *order)
+
+
 def assign_ids(
     df: DataFrame,
     order_by: list[str],
@@ -34,10 +39,8 @@ def assign_ids(
     rows are checkpointed to the shared checkpoint folder, so the per-partition counts and the
     final ids come from the same materialised rows even if an executor is lost.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     hw = F.lit(int(high_water)).cast("long")
-    ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    ordered = _ranges(df, partitions, order_by).sortWithinPartitions(*order_by)
     tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id()
     )
@@ -68,11 +71,9 @@ def rank_within(
     checkpointed so the counts and the numbers come from the same partitioning. NULL group
     keys form a group of their own.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(c).asc() for c in by] + list(order)
     tagged = (
-        df.repartitionByRange(n, *sort)
+        _ranges(df, partitions, sort)
         .sortWithinPartitions(*sort)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from slotwise.operators import keys
 from slotwise.plans.context import Tables
 from slotwise.session import prepare
 
@@ -31,3 +32,11 @@ def large_bookings(spark, tmp_path):
 
 def test_shuffles_of_a_large_table_take_more_tasks_than_the_session_setting(large_bookings):
     assert large_bookings.repartition("customer").rdd.getNumPartitions() > 4
+
+
+def test_ranks_in_a_large_table_take_more_tasks_than_the_session_setting(large_bookings):
+    ranked = keys.rank_within(large_bookings, ["company_id"], [F.col("customer"), F.col("id")])
+    numbered = keys.assign_ids(large_bookings, ["customer", "id"], id_col="number")
+    for found in (ranked, numbered):
+        assert found.rdd.getNumPartitions() > 4
+    assert ranked.agg(F.count_distinct("position"), F.min("position"), F.max("position")).first() == (1_000_000, 1, 1_000_000)
