@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotwise.llm.quotients import SCHEMA as FILTER_SCHEMA
-from slotwise.llm.quotients import LEAST_BITS, NgramCounts, read_segment
+from slotwise.llm.quotients import LEAST_BITS, NgramCounts, merged_in_parts, permuted, segment_entries
 from slotwise.llm.tables import keyed, read_documents, written
 from slotwise.llm.words import LOWER, Texts, blocks
 from slotwise.operators.keys import assign_ids
 
 BLOCK_BYTES = 4 << 20
+SPLIT_BYTES = 1 << 19
 FILTER_NGRAMS = 1 << 20
 # Each segment of the merged filters counts about so many words of text.
 SEGMENT_WORDS = 1 << 22
@@ -34,12 +35,8 @@ _STOP[[10, 11, 12, 13, *b".,;:!?"]] = True
 _SPREAD = 64
 
 
-def numbered_words(texts: Texts) -> tuple[np.ndarray, pa.Array, pa.Array, np.ndarray]:
-    """Words as numbers from 1 in order, with a 0 wherever a phrase can't go on.
-
-    Also returns the language, spelling and number of occurrences of each numbered word. A-Z count
-    as a-z.
-    """
+def _split(texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Every word in lower case, the text it is in, and whether no phrase can reach it from the word before."""
     data = LOWER[texts.data]
     stop = _STOP[data]
     solid = ~(_GAP[data] | stop)
@@ -50,17 +47,35 @@ def numbered_words(texts: Texts) -> tuple[np.ndarray, pa.Array, pa.Array, np.nda
     end[:-1] &= ~solid[1:] | edge[1:-1]
     starts, ends = np.flatnonzero(begin), np.flatnonzero(end) + 1
     offsets = np.concatenate(([0], np.cumsum(ends - starts)))
-    spelled = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[solid])]).dictionary_encode()
-    language = texts.rows.column("lang").fill_null(UNKNOWN_LANGUAGE).dictionary_encode()
+    spelled = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[solid])])
     of = np.searchsorted(texts.bounds, starts, "right") - 1
-    codes = spelled.indices.to_numpy().astype(np.int64)
-    pairs = language.indices.to_numpy()[of].astype(np.int64) * len(spelled.dictionary) + codes
-    known, numbers, counts = np.unique(pairs, return_inverse=True, return_counts=True)
-    piece = np.cumsum(stop)[starts] if len(starts) else starts
-    breaks = np.flatnonzero((np.diff(piece) != 0) | (np.diff(of) != 0)) + 1
+    piece = np.searchsorted(np.flatnonzero(stop), starts)
+    return spelled, of, np.concatenate(([True], (np.diff(piece) != 0) | (np.diff(of) != 0)))[: len(of)]
+
+
+def numbered_words(texts: Texts) -> tuple[np.ndarray, pa.Array, pa.Array, np.ndarray]:
+    """Words as numbers from 1 in order, with a 0 wherever a phrase can't go on.
+
+    Also returns the language, spelling and number of occurrences of each numbered word. A-Z count
+    as a-z. Texts are split a few at a time, as that takes many times their size in memory.
+    """
+    language = texts.rows.column("lang").fill_null(UNKNOWN_LANGUAGE).dictionary_encode()
+    of_text, row, parts = language.indices.to_numpy(), 0, []
+    for some in blocks([texts.rows], SPLIT_BYTES):
+        spelled, of, apart = _split(some)
+        parts.append((spelled, of_text[row + of], apart))
+        row += some.rows.num_rows
+    words, languages, apart = zip(*parts)
+    spelled = pa.concat_arrays(words).dictionary_encode()
     size = max(len(spelled.dictionary), 1)
-    sequence = np.insert(numbers.astype(np.int32) + 1, breaks, 0)
-    return sequence, language.dictionary.take(pa.array(known // size)), spelled.dictionary.take(pa.array(known % size)), counts
+    pairs = pa.array(np.concatenate(languages).astype(np.int64) * size + spelled.indices.to_numpy()).dictionary_encode()
+    found, codes = pairs.dictionary.to_numpy(), pairs.indices.to_numpy()
+    order = np.argsort(found)
+    numbers = np.empty(len(found), np.int32)
+    numbers[order] = np.arange(1, len(found) + 1)
+    sequence = np.insert(numbers[codes], np.flatnonzero(np.concatenate(apart)[1:]) + 1, 0)
+    known = found[order]
+    return sequence, language.dictionary.take(pa.array(known // size)), spelled.dictionary.take(pa.array(known % size)), np.bincount(codes, minlength=len(found))[order]
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -85,10 +100,11 @@ def _filters(numbered: DataFrame, numbers: DataFrame, bits: int) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
 
-        def counted() -> pa.RecordBatch:
-            filled = NgramCounts.of_words(*map(np.concatenate, zip(*held))).segments(bits)
+        def counted() -> Iterator[pa.RecordBatch]:
+            high, third = map(np.concatenate, zip(*held))
             held.clear()
-            return filled
+            for part in merged_in_parts(high, third):
+                yield part.segments(bits)
 
         for batch in batches:
             for sequence, known in zip(batch.column("sequence"), batch.column("known")):
@@ -105,12 +121,12 @@ def _filters(numbered: DataFrame, numbers: DataFrame, bits: int) -> DataFrame:
                     first, second, third = (x[: FILTER_NGRAMS // 2] for x in (first, second, third))
                     two = (first > 0) & (second > 0)
                     three = two & (third > 0)
-                    held.append((first[two], second[two], np.zeros(np.count_nonzero(two), np.uint32)))
-                    held.append((first[three], second[three], third[three]))
+                    held.append(permuted(first[two], second[two], np.zeros(np.count_nonzero(two), np.uint32)))
+                    held.append(permuted(first[three], second[three], third[three]))
                     if sum(len(x[0]) for x in held) >= FILTER_NGRAMS:
-                        yield counted()
+                        yield from counted()
         if held:
-            yield counted()
+            yield from counted()
 
     words = numbered.select("block", F.posexplode(F.arrays_zip("lang", "word"))).select("block", "pos", "col.*")
     known = words.join(numbers.select("lang", "word", "id"), ["lang", "word"]).groupBy("block").agg(F.collect_list(F.struct("pos", "id")).alias("known"))
@@ -121,10 +137,11 @@ def _frequent(filters: DataFrame, bits: int, least: int) -> DataFrame:
     """Merge filters segment by segment; word numbers and count of each run found often enough."""
 
     def merge(rows: pa.Table) -> pa.Table:
-        all_ = read_segment(rows, bits)
-        often = all_.count >= least
-        found = NgramCounts(all_.high[often], all_.third[often], all_.count[often])
-        return pa.table(dict(zip(["first", "second", "third", "a"], [*found.words(), found.count])))
+        found = []
+        for part in merged_in_parts(*segment_entries(rows, bits), skip=bits):
+            often = part.count >= least
+            found.append(NgramCounts(part.high[often], part.third[often], part.count[often]))
+        return pa.concat_tables(pa.table(dict(zip(["first", "second", "third", "a"], [*x.words(), x.count]))) for x in found)
 
     return filters.groupBy("segment").applyInArrow(merge, "first long, second long, third long, a long")
 

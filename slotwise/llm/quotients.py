@@ -8,6 +8,7 @@ Filters are sorted, so those of different tasks merge by adding up equal entries
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +33,13 @@ def unmixed(h: np.ndarray) -> np.ndarray:
     return h
 
 
+def permuted(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The permuted pair of the first two words of every run, and its third word."""
+    pair = (first.astype(np.uint64) << np.uint64(32)) | second.astype(np.uint64)
+    third = third.astype(np.uint32)
+    return mixed(pair ^ mixed(third.astype(np.uint64))), third
+
+
 @dataclass
 class NgramCounts:
     """Distinct runs in the order of their permuted values, and how often each occurs.
@@ -44,23 +52,24 @@ class NgramCounts:
     count: np.ndarray
 
     @classmethod
-    def merged(cls, high: np.ndarray, third: np.ndarray, count: np.ndarray) -> NgramCounts:
-        """Sort entries and add up equal ones."""
+    def merged(cls, high: np.ndarray, third: np.ndarray, count: np.ndarray | None = None) -> NgramCounts:
+        """Sort entries and add up equal ones; without counts, each counts once."""
         order = np.argsort(high)
         h, t = high[order], third[order]
         if ((h[1:] == h[:-1]) & (t[1:] != t[:-1])).any():
             order = np.lexsort((third, high))
             h, t = high[order], third[order]
         new = np.flatnonzero(np.concatenate(([True], (h[1:] != h[:-1]) | (t[1:] != t[:-1])))[: len(h)])
-        total = np.add.reduceat(count[order], new) if len(new) else count[:0]
+        if count is None:
+            total = np.diff(new, append=len(h))
+        else:
+            total = np.add.reduceat(count[order], new) if len(new) else count[:0]
         return cls(h[new], t[new], total)
 
     @classmethod
     def of_words(cls, first: np.ndarray, second: np.ndarray, third: np.ndarray) -> NgramCounts:
         """Count runs given by word numbers between 1 and 2**32 - 1; a pair has 0 as its third word."""
-        pair = (first.astype(np.uint64) << np.uint64(32)) | second.astype(np.uint64)
-        third = third.astype(np.uint32)
-        return cls.merged(mixed(pair ^ mixed(third.astype(np.uint64))), third, np.ones(len(pair), np.int64))
+        return cls.merged(*permuted(first, second, third))
 
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The word numbers of every entry."""
@@ -87,18 +96,31 @@ class NgramCounts:
         return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), *(pa.array(c, pa.binary()) for c in columns[1:])], _COLUMNS)
 
 
+def merged_in_parts(high: np.ndarray, third: np.ndarray, count: np.ndarray | None = None, skip: int = 0) -> Iterator[NgramCounts]:
+    """Merge entries by the two bits after the first ``skip``: sorting a quarter at a time takes less memory."""
+    quarter = (high >> np.uint64(62 - skip)).astype(np.uint8) & 3
+    for i in range(4):
+        chosen = quarter == i
+        yield NgramCounts.merged(high[chosen], third[chosen], None if count is None else count[chosen])
+
+
+def segment_entries(rows: pa.Table, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Permuted pairs, third words and counts of all filters' rows of one segment."""
+    total = sum(len(x.as_buffer()) for x in rows.column("counts"))
+    high, third, counts = np.zeros(total, np.uint64), np.empty(total, np.uint32), np.empty(total, np.int64)
+    shift, end = np.uint64(64 - bits - PLACE_BITS), 0
+    for segment, *columns in zip(*(rows.column(c) for c in _COLUMNS)):
+        sizes, rest, thirds, count, more = (np.frombuffer(x.as_buffer(), kind) for x, kind in zip(columns, (np.uint32, np.uint8, np.uint8, np.uint8, np.int64)))
+        here = slice(end, end := end + len(count))
+        high[here].view(np.uint8).reshape(-1, 8)[:, :6] = rest.reshape(-1, 6)
+        high[here] &= (np.uint64(1) << shift) - np.uint64(1)
+        high[here] |= np.repeat(np.arange(1 << PLACE_BITS, dtype=np.uint64) | np.uint64(segment.as_py() << PLACE_BITS), sizes) << shift
+        third[here].view(np.uint8).reshape(-1, 4)[:] = thirds.reshape(4, -1).T
+        counts[here] = count
+        counts[here][count == _LARGE] = more
+    return high, third, counts
+
+
 def read_segment(rows: pa.Table, bits: int) -> NgramCounts:
     """Merge all filters' rows of one segment."""
-    parts = []
-    for row in rows.to_pylist():
-        sizes = np.frombuffer(row["sizes"], np.uint32)
-        rest = np.zeros((int(sizes.sum()), 8), np.uint8)
-        rest[:, :6] = np.frombuffer(row["remainders"], np.uint8).reshape(-1, 6)
-        shift = np.uint64(64 - bits - PLACE_BITS)
-        place = np.repeat(np.arange(1 << PLACE_BITS, dtype=np.uint64), sizes) | np.uint64(row["segment"] << PLACE_BITS)
-        high = (rest.view(np.uint64).ravel() & ((np.uint64(1) << shift) - np.uint64(1))) | (place << shift)
-        count = np.frombuffer(row["counts"], np.uint8).astype(np.int64)
-        count[count == _LARGE] = np.frombuffer(row["more"], np.int64)
-        third = np.frombuffer(row["thirds"], np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
-        parts.append((high, third, count))
-    return NgramCounts.merged(*map(np.concatenate, zip(*parts)))
+    return NgramCounts.merged(*segment_entries(rows, bits))

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from slotwise.llm.phrases import collocations
+from slotwise.llm.phrases import BLOCK_BYTES, collocations, numbered_words
 from slotwise.llm.quotients import NgramCounts, read_segment, unmixed
-from slotwise.llm.words import mixed
+from slotwise.llm.words import blocks, mixed
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 SCHEMA = "doc_id long, text string, lang string, phrase string, a long"
@@ -87,3 +88,18 @@ def test_filters_lose_no_ngram_and_no_count():
         assert found == plain
     values = rng.integers(0, 1 << 63, 100).astype(np.uint64)
     assert (unmixed(mixed(values)) == values).all()
+
+
+def test_numbering_words_takes_a_few_times_the_size_of_the_texts():
+    draw = np.random.default_rng(5)
+    texts = [" ".join(map(str, draw.integers(0, 5000, 1000).tolist())) for _ in range(800)]
+    rows = pa.RecordBatch.from_pydict({"text": texts, "lang": ["nl"] * 800})
+    (block,) = blocks([rows], BLOCK_BYTES)
+    tracemalloc.start()
+    try:
+        sequence, _, words, counts = numbered_words(block)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(words) == 5000 and counts.sum() == 800_000 and len(sequence) == 800_799
+    assert most < 12 * len(block.data)
