@@ -75,10 +75,13 @@ def load_store_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t, run = Tables(spark, tables_dir), Run(spark, "load_store_export")
     loaded: dict[str, DataFrame] = {}
+    owners: dict[str, DataFrame] = {}
     refused, counts = [], []
     for table in loading.LOAD_ORDER:
         raw, parent = t.raw(table), loading.parent_of(table)
-        checked = loading.refusals(raw, table, loaded[parent[1]] if parent else None)
+        if parent and parent[1] not in owners:
+            owners[parent[1]] = save(loaded[parent[1]].select("id").distinct(), "load_store_export", f"{parent[1]}_ids")
+        checked = loading.refusals(raw, table, owners[parent[1]] if parent else None)
         loaded[table] = run.save(loading.typed(checked.where("refused IS NULL").select(*raw.columns), table), table)
         bad = checked.where("refused IS NOT NULL").select(F.lit(table).alias("table_name"), F.col(raw.columns[0]).alias("row_key"), F.col("refused").alias("reason"))
         refused.append(bad)

@@ -38,12 +38,13 @@ def parent_of(table: str) -> tuple[str, str] | None:
     return ("booking_id", "bookings") if table == "booking_items" else ("company_id", "companies")
 
 
-def refusals(rows: DataFrame, table: str, parents: DataFrame | None) -> DataFrame:
+def refusals(rows: DataFrame, table: str, owners: DataFrame | None) -> DataFrame:
     """The rows of an export with a ``refused`` column: the first reason not to load them, or null.
 
     ``unparseable``: a date or time can't be read. ``duplicate``: a row with a lower first column, refused
-    or not, has the same unique value. ``orphan``: the owner is not among ``parents``, the loaded rows of the
-    table it points to.
+    or not, has the same unique value. ``orphan``: the owner is not among ``owners``, the keys of the loaded
+    rows of the table it points to, each once. These are best read from a written table: grouped right before
+    the join, they would keep Spark from splitting a company with very many rows over several tasks.
     """
     key = rows.columns[0]
     bad: Column = F.lit(False)
@@ -55,10 +56,9 @@ def refusals(rows: DataFrame, table: str, parents: DataFrame | None) -> DataFram
         rows = rows.join(lowest, columns, "left")
         repeated = repeated | F.coalesce(F.col(key) > F.col(f"_lowest_{i}"), F.lit(False))
     orphan: Column = F.lit(False)
-    if parents is not None:
+    if owners is not None:
         column, _ = parent_of(table)
-        owners = parents.select(F.col(parents.columns[0]).alias("_owner")).distinct()
-        rows = rows.join(owners, F.col(column) == F.col("_owner"), "left")
+        rows = rows.join(owners.select(F.col(owners.columns[0]).alias("_owner")), F.col(column) == F.col("_owner"), "left")
         orphan = F.col("_owner").isNull()
     return rows.withColumn("refused", F.when(bad, "unparseable").when(repeated, "duplicate").when(orphan, "orphan"))
 

@@ -8,6 +8,7 @@ import tempfile
 from collections import Counter
 
 from slotwise.plans import ingest, streams
+from slotwise.sources import loading
 from slotwise.streaming import bookings as booking_streams
 from tests.conftest import data_dir
 
@@ -77,3 +78,24 @@ def test_feed_gives_the_same_bookings_in_any_order_and_after_restarts(spark):
     assert min(r.booking_id for r in found) > highest and len({r.booking_id for r in found}) == len(found)
     items = booking_streams.feed_items(out, highest, 100)
     assert items.count() == items.select("id").distinct().count() == out.where("reason IS NULL").selectExpr("sum(size(items))").first()[0]
+
+
+def test_bookings_of_one_very_busy_company_are_checked_in_several_tasks(spark):
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    }
+    before = {key: spark.conf.get(key) for key in small}
+    times = ["'2025-01-01' AS date", "'10:00' AS start_time", "'11:00' AS end_time"]
+    bookings = spark.range(0, 200_000, 1, 8).selectExpr("id", "IF(id % 10 > 0, 1, id) AS company_id", *times)
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        companies = spark.range(0, 198_999).selectExpr("id + 1 AS id")
+        refused = loading.refusals(bookings, "bookings", companies).where("refused IS NOT NULL")
+        assert sorted((r.id, r.refused) for r in refused.collect()) == [(0, "orphan"), *((i, "orphan") for i in range(199_000, 200_000, 10))]
+        assert "skew=true" in refused._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
